@@ -20,8 +20,12 @@ def decode_payloads(log: DataFrame, errors: str = "ignore", value_col: str = "va
     dtype = dict(log.dtypes)[value_col]
     if dtype == "string":
         return log.withColumn(out, F.col(value_col))
-    fn = decode_lenient if errors == "ignore" else decode_strict
-    return log.withColumn(out, fn(value_col))
+    if errors == "ignore":
+        return log.withColumn(out, decode_lenient(value_col))
+    # The filter is always true for valid bodies; it makes the check run even when
+    # a later step never reads the text (a count, a projection of other columns).
+    decoded = log.withColumn(out, decode_strict(value_col))
+    return decoded.where(F.col(out).isNotNull() | F.col(value_col).isNull())
 
 
 def payload_status(value: Column | str = "value") -> Column:

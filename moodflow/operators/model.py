@@ -35,10 +35,9 @@ def resolve_device(setting: str | int | None = "auto") -> int:
     text = "auto" if setting is None else str(setting).strip().lower()
     if text in {"0", "false", "no", "cpu"}:
         return -1
-    try:
-        import torch  # noqa: F401 - optional dependency
-    except ImportError:
+    if importlib.util.find_spec("torch") is None:
         return -1
+    torch = importlib.import_module("torch")
     return 0 if torch.cuda.is_available() else -1
 
 

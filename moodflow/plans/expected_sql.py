@@ -263,7 +263,7 @@ FROM (SELECT *, generate_subscripts(data, 1) AS i FROM page_responses) WHERE i <
 _STRIPPED = f"regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '{_WS}+$', '')"
 
 _READABLE = f"""
-SELECT *, s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' AS ok
+SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN json_type(s) = 'OBJECT' ELSE false END AS ok
 FROM (SELECT *, {_STRIPPED} AS s FROM review_lines)
 """
 

@@ -74,12 +74,13 @@ def incremental_score_job(
     subject: str = DEFAULT_SUBJECT,
     scorer: "Scorer | str" = "lexicon",
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> None:
     """One run of the batch job that scores only log files not scored by an earlier
     run.  Progress lives in ``checkpoint``: the file source remembers which files it
     read and the file sink which batches it committed, so reruns add nothing and a
     run stopped midway resumes without loss or duplicates (exactly once)."""
-    stream = stream_table(spark, log_path, "message_log", max_files_per_trigger)
+    stream = stream_table(spark, log_path, "message_log", max_files_per_trigger, file_glob)
     query = (
         score_messages(stream, subject, scorer=scorer)
         .writeStream.format("parquet")

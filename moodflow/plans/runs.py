@@ -56,6 +56,12 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "message_log")
 
 
+def _file(name: str) -> str:
+    """File name of a landed table inside the data folder, for streaming reads that
+    take the folder and keep only that table's files."""
+    return f"{name}.parquet"
+
+
 def _read_scored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCORED_MESSAGE).parquet(path)
 
@@ -181,7 +187,7 @@ def ingest_feeds_stream(spark: SparkSession, data_dir: str, subject: str = SUBJE
     log_path = fresh_location(spark, "message-log")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_ingest_feeds(
-        spark, table_path(data_dir, "feed_posts"), log_path, checkpoint, subject, trigger=streams.AVAILABLE_NOW
+        spark, data_dir, log_path, checkpoint, subject, file_glob=_file("feed_posts"), trigger=streams.AVAILABLE_NOW
     ).awaitTermination()
     return read_published(spark, log_path).select("post_id", "feed", "subject", "value", "published_at")
 
@@ -190,7 +196,9 @@ def stream_publish_posts(spark: SparkSession, data_dir: str, subject: str = SUBJ
     """Every landed post published as it streams in; returns the log."""
     log_path = fresh_location(spark, "message-log")
     checkpoint = fresh_location(spark, "checkpoint")
-    streams.start_publish_posts(spark, table_path(data_dir, "feed_posts"), log_path, checkpoint, subject).awaitTermination()
+    streams.start_publish_posts(
+        spark, data_dir, log_path, checkpoint, subject, file_glob=_file("feed_posts")
+    ).awaitTermination()
     return (
         spark.read.schema("post_id bigint, value binary, subject string")
         .parquet(log_path)
@@ -212,7 +220,9 @@ def stream_upsert_post_versions(spark: SparkSession, data_dir: str) -> DataFrame
     """The current-version table kept up to date by a stream of landed posts."""
     path = fresh_location(spark, "post-versions")
     checkpoint = fresh_location(spark, "checkpoint")
-    streams.start_upsert_post_versions(spark, table_path(data_dir, "feed_posts"), path, checkpoint).awaitTermination()
+    streams.start_upsert_post_versions(
+        spark, data_dir, path, checkpoint, file_glob=_file("feed_posts")
+    ).awaitTermination()
     return PostVersionTable(spark, path).current()
 
 
@@ -312,7 +322,7 @@ def batch_score_messages_incremental(spark: SparkSession, data_dir: str, subject
     results = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     for _ in range(2):
-        incremental_score_job(spark, table_path(data_dir, "message_log"), results, checkpoint, subject)
+        incremental_score_job(spark, data_dir, results, checkpoint, subject, file_glob=_file("message_log"))
     return _read_scored(spark, results)
 
 
@@ -348,7 +358,7 @@ def stream_score_to_sql_table(
     url, driver = _database(url, driver)
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_score_stream_to_jdbc(
-        spark, table_path(data_dir, "message_log"), checkpoint, url, table, user, password, driver, subject
+        spark, data_dir, checkpoint, url, table, user, password, driver, subject, file_glob=_file("message_log")
     ).awaitTermination()
     return read_jdbc(spark, url, table, user, password, driver, pushDownPredicate="false")
 
@@ -379,7 +389,9 @@ def hourly_subject_sentiment_stream(spark: SparkSession, data_dir: str) -> DataF
     """The hourly counts kept by a stream over the log; returns the final table."""
     path = fresh_location(spark, "hourly-counts")
     checkpoint = fresh_location(spark, "checkpoint")
-    streams.start_hourly_subject_sentiment(spark, table_path(data_dir, "message_log"), path, checkpoint).awaitTermination()
+    streams.start_hourly_subject_sentiment(
+        spark, data_dir, path, checkpoint, file_glob=_file("message_log")
+    ).awaitTermination()
     return spark.read.schema(
         "subject string, window_start timestamp, sentiment string, n_messages bigint"
     ).parquet(path)
@@ -389,7 +401,9 @@ def stream_score_messages(spark: SparkSession, data_dir: str, subject: str = SUB
     """The stream job over what has landed; returns the sink."""
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
-    streams.start_score_stream(spark, table_path(data_dir, "message_log"), sink, checkpoint, subject).awaitTermination()
+    streams.start_score_stream(
+        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log")
+    ).awaitTermination()
     return _read_scored(spark, sink)
 
 
@@ -397,7 +411,9 @@ def stream_score_messages_strict(spark: SparkSession, data_dir: str, subject: st
     """The stream job with strict decoding; fails on the first malformed body."""
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
-    query = streams.start_score_stream_strict(spark, table_path(data_dir, "message_log"), sink, checkpoint, subject)
+    query = streams.start_score_stream_strict(
+        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log")
+    )
     query.awaitTermination()
     return _read_scored(spark, sink)
 
@@ -409,7 +425,7 @@ def model_score_stream(
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_score_stream(
-        spark, table_path(data_dir, "message_log"), sink, checkpoint, subject, scorer
+        spark, data_dir, sink, checkpoint, subject, scorer, file_glob=_file("message_log")
     ).awaitTermination()
     return _read_scored(spark, sink)
 
@@ -492,11 +508,13 @@ def stream_parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = fresh_location(spark, "review-quarantine")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_parse_review_lines(
-        spark, table_path(data_dir, "review_lines"), parsed, quarantine, checkpoint
+        spark, data_dir, parsed, quarantine, checkpoint, file_glob=_file("review_lines")
     ).awaitTermination()
-    return spark.read.schema(
-        "line_id bigint, file_name string, line_no bigint, id string, ts timestamp, text string"
-    ).parquet(parsed)
+    return (
+        spark.read.schema("line_id bigint, file_name string, line_no bigint, id string, ts timestamp, text string")
+        .parquet(parsed)
+        .select("line_id", "file_name", "line_no", "id", "ts", "text")
+    )
 
 
 def export_reviews_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
