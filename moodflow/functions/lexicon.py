@@ -80,10 +80,36 @@ def label_of(pos: Column, neg: Column) -> Column:
     )
 
 
+def counts_expr(text: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
+    """``struct<pos: bigint, neg: bigint>`` of one text as a single expression, the
+    cleaned text bound once through a one-element array (see :func:`label_expr`)."""
+
+    def both(t: Column) -> Column:
+        return F.struct(side_count(t, lexicon.positive).alias("pos"), side_count(t, lexicon.negative).alias("neg"))
+
+    return F.transform(F.array(lowered_clean(col_of(text))), both)[0]
+
+
+def hits_expr(text: Column | str, terms: list[str]) -> Column:
+    """``array<bigint>``: occurrences of each of ``terms`` in the cleaned, lower-cased
+    text, the cleaned text bound once."""
+
+    def each(t: Column) -> Column:
+        return F.array(*[term_count(t, w) for w in terms])
+
+    return F.transform(F.array(lowered_clean(col_of(text))), each)[0]
+
+
 def label_expr(text: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     """Label of one text as a single expression.  The cleaned text and the count
     difference are each computed once, bound through a one-element array, so the
-    expression can sit inside a lambda or a SQL function body."""
+    expression can sit inside a lambda or a SQL function body.
+
+    The binding matters under filters: when a query filters on a label computed in
+    an earlier projection, Catalyst pushes the filter below that projection by
+    substituting the label's expression.  A label written over a separately
+    projected cleaned text would then repeat the cleaning once per term inside the
+    filter (over a hundred regex passes per row); this form repeats it once."""
 
     def diff(t: Column) -> Column:
         return side_count(t, lexicon.positive) - side_count(t, lexicon.negative)

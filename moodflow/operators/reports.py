@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodflow.functions.lexicon import DEFAULT_LEXICON, Lexicon, lowered_clean, term_count
+from moodflow.functions.lexicon import DEFAULT_LEXICON, Lexicon, hits_expr
 from moodflow.functions.text import utc_day, utc_hour_start
 from moodflow.operators.feeds import latest_versions
 from moodflow.operators.messages import decode_payloads
@@ -75,12 +75,7 @@ def term_hit_counts(posts: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> Dat
     row per term, independent of the data size.
     """
     terms = lexicon.terms()
-    t = lowered_clean("text")
-    counted = posts.select("post_id", "ingested_at", t.alias("__t")).select(
-        "post_id",
-        "ingested_at",
-        F.array(*[term_count(F.col("__t"), term) for term, _ in terms]).alias("hits"),
-    )
+    counted = posts.select("post_id", "ingested_at", hits_expr("text", [term for term, _ in terms]).alias("hits"))
     latest = latest_versions(counted)
     aggs = []
     for i in range(len(terms)):

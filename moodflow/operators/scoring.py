@@ -13,15 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.functions.lexicon import (
-    DEFAULT_LEXICON,
-    Lexicon,
-    label_expr,
-    label_of,
-    lowered_clean,
-    side_count,
-    term_count,
-)
+from moodflow.functions.lexicon import DEFAULT_LEXICON, Lexicon, counts_expr, hits_expr, label_expr
 from moodflow.functions.text import clean
 from moodflow.operators.model import ModelScorer, default_model_scorer, model_library_available
 
@@ -69,15 +61,12 @@ def lexicon_counts(
     pos: str = "pos",
     neg: str = "neg",
 ) -> DataFrame:
-    """Adds ``pos`` and ``neg``: term occurrences in the cleaned, lower-cased text.
-
-    The cleaned text is bound in its own projection; Catalyst does not inline a
-    costly expression that is used more than once, so it is computed once per row.
-    """
+    """Adds ``pos`` and ``neg``: term occurrences in the cleaned, lower-cased text,
+    the text cleaned once per row (also under a later filter on the counts)."""
     return (
-        df.withColumn(_TMP, lowered_clean(text_col))
-        .withColumn(pos, side_count(F.col(_TMP), lexicon.positive))
-        .withColumn(neg, side_count(F.col(_TMP), lexicon.negative))
+        df.withColumn(_TMP, counts_expr(text_col, lexicon))
+        .withColumn(pos, F.col(_TMP + ".pos"))
+        .withColumn(neg, F.col(_TMP + ".neg"))
         .drop(_TMP)
     )
 
@@ -86,11 +75,12 @@ def term_counts(
     df: DataFrame, text_col: str = "text", lexicon: Lexicon = DEFAULT_LEXICON, prefix: str = "hits_"
 ) -> tuple[DataFrame, list[tuple[str, str, str]]]:
     """Adds one count column per term; returns the frame and (column, term, polarity)."""
-    out = df.withColumn(_TMP, lowered_clean(text_col))
+    terms = lexicon.terms()
+    out = df.withColumn(_TMP, hits_expr(text_col, [t for t, _ in terms]))
     cols = []
-    for i, (term, polarity) in enumerate(lexicon.terms()):
+    for i, (term, polarity) in enumerate(terms):
         name = f"{prefix}{i}"
-        out = out.withColumn(name, term_count(F.col(_TMP), term))
+        out = out.withColumn(name, F.col(_TMP)[i])
         cols.append((name, term, polarity))
     return out.drop(_TMP), cols
 
@@ -117,15 +107,7 @@ def score_sentiment(
     """
     s = resolve_scorer(scorer)
     if isinstance(s, LexiconScorer):
-        lex = s.lexicon
-        out = (
-            df.withColumn(_TMP, lowered_clean(text_col))
-            .withColumn(
-                label,
-                label_of(side_count(F.col(_TMP), lex.positive), side_count(F.col(_TMP), lex.negative)),
-            )
-            .drop(_TMP)
-        )
+        out = df.withColumn(label, label_expr(text_col, s.lexicon))
         return out if score is None else out.withColumn(score, F.lit(0.0))
     pred = "__moodflow_pred"
     out = df.withColumn(pred, s.prediction(clean(text_col)))

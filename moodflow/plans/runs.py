@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.functions.lexicon import DEFAULT_LEXICON
+from moodflow.functions.lexicon import DEFAULT_LEXICON, label_of
 from moodflow.functions.sql import register_sql_functions
 from moodflow.operators import feeds, messages, pages, reports, reviews
 from moodflow.operators.lexicons import lexicon_word_lists as word_lists
@@ -108,8 +108,8 @@ def custom_lexicon_label(spark: SparkSession, data_dir: str, lexicon: str = "car
     lex = load_lexicon(read_table(spark, data_dir, "lexicon_terms"), lexicon)
     posts = spread(_posts(spark, data_dir).select("post_id", "text"))
     counted = count_terms(posts, "text", lex)
-    return score_sentiment(counted, "text", LexiconScorer(lex)).select(
-        "post_id", "pos", "neg", "sentiment", "sentiment_score"
+    return counted.select(
+        "post_id", "pos", "neg", label_of(F.col("pos"), F.col("neg")).alias("sentiment"), F.lit(0.0).alias("sentiment_score")
     )
 
 

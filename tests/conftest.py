@@ -43,8 +43,9 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="moodflow-tests-")
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    # Python workers import the package and the stand-in models defined in tests.
     os.environ["PYTHONPATH"] = os.pathsep.join(
-        [repo] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+        [repo, os.path.join(repo, "tests")] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
     )
     session = (
         SparkSession.builder.master("local[4]")
