@@ -57,13 +57,19 @@ def batch_score_job(
     scorer: "Scorer | str" = "lexicon",
     schema=MESSAGE_LOG,
     fmt: str = "parquet",
+    spread_to: int | None = None,
     **options,
 ) -> None:
     """Reads the log with an explicit schema, keeps one subject, scores the bodies
     and appends the scored rows to the results table at ``results_path`` (created
-    if missing).  The subject filter reaches the scan as a pushed filter."""
+    if missing).  The subject filter reaches the scan as a pushed filter.
+    ``spread_to`` round-robins the kept rows over that many tasks before scoring,
+    for a log stored as a few large files."""
     log = spark.read.format(fmt).schema(schema).options(**options).load(log_path)
-    append_table(score_messages(log, subject, scorer=scorer), results_path)
+    rows = filter_subject(log, subject)
+    if spread_to is not None:
+        rows = rows.repartition(spread_to)
+    append_table(score_messages(rows, None, scorer=scorer), results_path)
 
 
 def incremental_score_job(
@@ -75,12 +81,15 @@ def incremental_score_job(
     scorer: "Scorer | str" = "lexicon",
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    spread_to: int | None = None,
 ) -> None:
     """One run of the batch job that scores only log files not scored by an earlier
     run.  Progress lives in ``checkpoint``: the file source remembers which files it
     read and the file sink which batches it committed, so reruns add nothing and a
     run stopped midway resumes without loss or duplicates (exactly once)."""
     stream = stream_table(spark, log_path, "message_log", max_files_per_trigger, file_glob)
+    if spread_to is not None:
+        stream = stream.repartition(spread_to)
     query = (
         score_messages(stream, subject, scorer=scorer)
         .writeStream.format("parquet")

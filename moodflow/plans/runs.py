@@ -56,6 +56,11 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "message_log")
 
 
+def _cores(spark: SparkSession) -> int:
+    """Tasks to spread a stream of few large landed files over."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _file(name: str) -> str:
     """File name of a landed table inside the data folder, for streaming reads that
     take the folder and keep only that table's files."""
@@ -292,7 +297,7 @@ def read_message_log_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score_messages(spark: SparkSession, data_dir: str, subject: str = SUBJECT) -> DataFrame:
     """The batch job into a new results table; returns the appended rows."""
     results = fresh_location(spark, "scores")
-    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject)
+    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject, spread_to=_cores(spark))
     return _read_scored(spark, results)
 
 
@@ -301,7 +306,7 @@ def model_score_messages(
 ) -> DataFrame:
     """The batch job with a pretrained model into a new results table."""
     results = fresh_location(spark, "scores")
-    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject, scorer)
+    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject, scorer, spread_to=_cores(spark))
     return _read_scored(spark, results)
 
 
@@ -322,7 +327,7 @@ def batch_score_messages_incremental(spark: SparkSession, data_dir: str, subject
     results = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     for _ in range(2):
-        incremental_score_job(spark, data_dir, results, checkpoint, subject, file_glob=_file("message_log"))
+        incremental_score_job(spark, data_dir, results, checkpoint, subject, file_glob=_file("message_log"), spread_to=_cores(spark))
     return _read_scored(spark, results)
 
 
@@ -358,7 +363,7 @@ def stream_score_to_sql_table(
     url, driver = _database(url, driver)
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_score_stream_to_jdbc(
-        spark, data_dir, checkpoint, url, table, user, password, driver, subject, file_glob=_file("message_log")
+        spark, data_dir, checkpoint, url, table, user, password, driver, subject, file_glob=_file("message_log"), spread_to=_cores(spark)
     ).awaitTermination()
     return read_jdbc(spark, url, table, user, password, driver, pushDownPredicate="false")
 
@@ -390,7 +395,7 @@ def hourly_subject_sentiment_stream(spark: SparkSession, data_dir: str) -> DataF
     path = fresh_location(spark, "hourly-counts")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_hourly_subject_sentiment(
-        spark, data_dir, path, checkpoint, file_glob=_file("message_log")
+        spark, data_dir, path, checkpoint, file_glob=_file("message_log"), spread_to=_cores(spark)
     ).awaitTermination()
     return spark.read.schema(
         "subject string, window_start timestamp, sentiment string, n_messages bigint"
@@ -402,7 +407,7 @@ def stream_score_messages(spark: SparkSession, data_dir: str, subject: str = SUB
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_score_stream(
-        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log")
+        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log"), spread_to=_cores(spark)
     ).awaitTermination()
     return _read_scored(spark, sink)
 
@@ -412,7 +417,7 @@ def stream_score_messages_strict(spark: SparkSession, data_dir: str, subject: st
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     query = streams.start_score_stream_strict(
-        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log")
+        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log"), spread_to=_cores(spark)
     )
     query.awaitTermination()
     return _read_scored(spark, sink)
@@ -425,7 +430,7 @@ def model_score_stream(
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_score_stream(
-        spark, data_dir, sink, checkpoint, subject, scorer, file_glob=_file("message_log")
+        spark, data_dir, sink, checkpoint, subject, scorer, file_glob=_file("message_log"), spread_to=_cores(spark)
     ).awaitTermination()
     return _read_scored(spark, sink)
 
