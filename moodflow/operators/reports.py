@@ -140,3 +140,61 @@ def label_counts_by_source_day(batches: DataFrame, scorer: "Scorer | str" = "lex
         .groupBy("source", "day", F.col("__e.label").alias("label"))
         .agg(F.count(F.lit(1)).alias("n_texts"))
     )
+
+
+def label_changes_after_edit(posts: DataFrame, scorer: "Scorer | str" = "lexicon") -> DataFrame:
+    """Posts whose label changed between the first and the latest landed copy, as
+    happens when a re-polled post comes back with an edited body.
+
+    Every copy is labelled where it was read; the shuffle then carries only
+    ``(post_id, ingested_at, label)`` plus feed and channel, and ``min``/``max`` of
+    ``struct(ingested_at, ...)`` are pre-aggregated in each task, so a post landed
+    many times reaches its reducer as one partial pair per task.
+    """
+    labelled = score_sentiment(posts.select("post_id", "ingested_at", "feed", "channel", "text"), "text", scorer)
+    pair = F.struct("ingested_at", "sentiment", "feed", "channel")
+    per_post = labelled.groupBy("post_id").agg(F.min(pair).alias("first"), F.max(pair).alias("last"))
+    return per_post.where(
+        (F.col("first.ingested_at") < F.col("last.ingested_at"))
+        & (F.col("first.sentiment") != F.col("last.sentiment"))
+    ).select(
+        "post_id",
+        F.col("last.feed").alias("feed"),
+        F.col("last.channel").alias("channel"),
+        F.col("first.ingested_at").alias("first_ingested_at"),
+        F.col("last.ingested_at").alias("last_ingested_at"),
+        F.col("first.sentiment").alias("first_sentiment"),
+        F.col("last.sentiment").alias("last_sentiment"),
+    )
+
+
+def subject_negative_trend(log: DataFrame, days: int = 7, scorer: "Scorer | str" = "lexicon") -> DataFrame:
+    """Per subject and UTC day of publication: messages (each ``seq`` once), how many
+    are NEGATIVE, their share, and the share over the trailing ``days`` calendar
+    days ending that day (days without messages add nothing).
+
+    Bodies are labelled before any shuffle.  Copies are removed on ``seq`` over
+    four small columns (hash-partitioned on ``seq``, so a hot subject is spread
+    over all reducers), then counted per subject and day with partial
+    aggregation.  The trailing window runs over the daily rows only: one subject
+    holds at most one row per calendar day, whatever its message volume.
+    """
+    labelled = score_sentiment(decode_payloads(log.select("seq", "subject", "published_at", "value")), "text", scorer)
+    once = labelled.select(
+        "seq",
+        "subject",
+        utc_day("published_at").alias("day"),
+        (F.col("sentiment") == "NEGATIVE").cast("int").alias("neg"),
+    ).dropDuplicates(["seq"])
+    daily = once.groupBy("subject", "day").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum("neg").cast("long").alias("n_negative")
+    )
+    trailing = Window.partitionBy("subject").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "subject",
+        "day",
+        "n_messages",
+        "n_negative",
+        (F.col("n_negative") / F.col("n_messages")).alias("neg_share"),
+        (F.sum("n_negative").over(trailing) / F.sum("n_messages").over(trailing)).alias("neg_share_7d"),
+    )

@@ -291,3 +291,28 @@ SELECT line_id, id, ts, {_label('text')} AS sentiment, 0.0::DOUBLE AS sentiment_
 """
 
 SAMPLE_RECORDS = f"SELECT id, ts AS timestamp, text FROM ({PARSED_REVIEW_LINES})"
+
+LABEL_CHANGES_AFTER_EDIT = f"""
+WITH copies AS (
+  SELECT DISTINCT post_id, ingested_at, feed, channel, {_label('text')} AS sentiment FROM feed_posts
+), per_post AS (
+  SELECT post_id,
+         arg_max_null(feed, ingested_at) AS feed, arg_max_null(channel, ingested_at) AS channel,
+         min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+         arg_min_null(sentiment, ingested_at) AS first_sentiment, arg_max_null(sentiment, ingested_at) AS last_sentiment
+  FROM copies GROUP BY post_id
+)
+SELECT * FROM per_post WHERE first_ingested_at < last_ingested_at AND first_sentiment <> last_sentiment
+"""
+
+SUBJECT_NEGATIVE_TREND = f"""
+WITH daily AS (
+  SELECT subject, {_utc_day('published_at')} AS day, count(*)::BIGINT AS n_messages,
+         sum(CASE WHEN {_label(_lenient('value'))} = 'NEGATIVE' THEN 1 ELSE 0 END)::BIGINT AS n_negative
+  FROM (SELECT DISTINCT seq, subject, published_at, value FROM message_log) GROUP BY ALL
+)
+SELECT subject, day, n_messages, n_negative, n_negative / n_messages AS neg_share,
+       sum(n_negative) OVER w / sum(n_messages) OVER w AS neg_share_7d
+FROM daily
+WINDOW w AS (PARTITION BY subject ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

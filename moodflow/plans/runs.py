@@ -254,6 +254,16 @@ def term_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.term_hit_counts(spread(_posts(spark, data_dir)), DEFAULT_LEXICON)
 
 
+def label_changes_after_edit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose word-list label changed between their first and latest copy."""
+    return reports.label_changes_after_edit(spread(_posts(spark, data_dir)))
+
+
+def subject_negative_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily NEGATIVE share per subject with its trailing seven-day share."""
+    return reports.subject_negative_trend(spread(_log(spark, data_dir)))
+
+
 def most_negative_channels(spark: SparkSession, data_dir: str, k: int = 10, min_posts: int = 50) -> DataFrame:
     """Forum channels with the greatest share of negative current posts."""
     return reports.most_negative_channels(spread(_posts(spark, data_dir)), k, min_posts)
