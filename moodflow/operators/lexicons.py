@@ -35,6 +35,20 @@ def normalised_terms(terms: DataFrame) -> DataFrame:
     )
 
 
+def dropped_lexicon_entries(terms: DataFrame) -> DataFrame:
+    """Term table rows that give no word: ``reason`` is 'unknown_polarity' or
+    'empty_term' (NULL, '' or only white space), polarity checked first."""
+    pol = F.lower(strip_ws("polarity"))
+    mapping = F.create_map(*[F.lit(x) for kv in POLARITY_NAMES.items() for x in kv])
+    term = F.lower(strip_ws("term"))
+    reason = F.when(mapping[pol].isNull(), F.lit("unknown_polarity")).when(
+        term.isNull() | (term == ""), F.lit("empty_term")
+    )
+    return terms.select("term_id", "lexicon", "polarity", "term", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
 def lexicon_word_lists(terms: DataFrame) -> DataFrame:
     """One row per distinct (lexicon, polarity, term) with the number of table rows
     behind it, exact copies included."""

@@ -17,7 +17,7 @@ from moodflow.functions.lexicon import DEFAULT_LEXICON, label_of
 from moodflow.functions.sql import register_sql_functions
 from moodflow.operators import feeds, messages, pages, reports, reviews
 from moodflow.operators.lexicons import lexicon_word_lists as word_lists
-from moodflow.operators.lexicons import load_lexicon
+from moodflow.operators.lexicons import dropped_lexicon_entries, load_lexicon
 from moodflow.operators.scoring import LexiconScorer, Scorer
 from moodflow.operators.scoring import clean_text as add_clean
 from moodflow.operators.scoring import lexicon_counts as count_terms
@@ -490,8 +490,11 @@ def label_counts_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean word lists from the term table."""
-    return word_lists(read_table(spark, data_dir, "lexicon_terms"))
+    """Clean word lists from the term table; the entries that give no word are
+    written to a table of dropped entries with the reason."""
+    terms = read_table(spark, data_dir, "lexicon_terms")
+    dropped_lexicon_entries(terms).write.mode("append").parquet(fresh_location(spark, "lexicon-dropped"))
+    return word_lists(terms)
 
 
 def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:

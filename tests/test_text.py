@@ -186,3 +186,26 @@ def test_iso_timestamps(spark):
     assert got[2] == base.replace(microsecond=500000)
     assert got[3] == base.replace(microsecond=123456)
     assert got[4:] == [None, None, None, None]
+
+
+def test_dropped_lexicon_entries(spark):
+    from moodflow.operators.lexicons import dropped_lexicon_entries, lexicon_word_lists, load_lexicon
+
+    # A made-up term table with the kinds of hand edits the real one has.
+    rows = [
+        (1, "care", " Positive", "Soft "),
+        (2, "care", "neg", "bad"),
+        (3, "care", "meh", "odd"),
+        (4, "care", "positive", ""),
+        (5, "care", "positive", None),
+        (6, "care", "pos", "soft"),
+        (6, "care", "pos", "soft"),
+        (7, "care", "negative", "soft"),
+    ]
+    df = spark.createDataFrame(rows, "term_id long, lexicon string, polarity string, term string")
+    dropped = {r.term_id: r.reason for r in dropped_lexicon_entries(df).collect()}
+    assert dropped == {3: "unknown_polarity", 4: "empty_term", 5: "empty_term"}
+    lists = {(r.polarity, r.term): r.n_entries for r in lexicon_word_lists(df).collect()}
+    assert lists == {("positive", "soft"): 3, ("negative", "bad"): 1, ("negative", "soft"): 1}
+    lex = load_lexicon(df, "care")
+    assert lex.positive == ("soft",) and lex.negative == ("bad", "soft")
