@@ -131,3 +131,38 @@ def test_filter_on_label_keeps_one_cleaning(spark):
     scored = score_sentiment(df, "text").where(F.col("sentiment") == "POSITIVE")
     plan = spark.sparkContext._jvm.java.lang.String(_plan(scored))
     assert str(plan).count("regexp_replace") <= 4
+
+
+def _brute_force_label(text):
+    from test_text import py_clean
+
+    t = py_clean(text)
+    if not t:
+        return ("NEUTRAL", 0.0)
+    p = LengthModel()()([t])[0]
+    return (p["label"].upper(), float(p["score"]))
+
+
+def test_model_score_posts_equals_brute_force(spark, sf0001):
+    got = runs.model_score_posts(spark, sf0001, ModelScorer(LengthModel()))
+    want = [
+        (r.post_id, r.text, *_brute_force_label(r.text))
+        for r in spark.read.parquet(f"{sf0001}/feed_posts.parquet").select("post_id", "text").collect()
+    ]
+    key = lambda row: (row[0], row[1] or "", row[2])
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(want, key=key)
+
+
+def test_model_label_counts_equal_brute_force(spark, sf0001):
+    from collections import Counter
+    import datetime as dt
+
+    got = runs.model_label_counts_by_channel(spark, sf0001, ModelScorer(LengthModel()))
+    latest = {}
+    for r in spark.read.parquet(f"{sf0001}/feed_posts.parquet").collect():
+        if r.post_id not in latest or r.ingested_at > latest[r.post_id].ingested_at:
+            latest[r.post_id] = r
+    want = Counter()
+    for r in latest.values():
+        want[(r.feed, r.channel, dt.date(r.created_at.year, r.created_at.month, r.created_at.day), _brute_force_label(r.text)[0])] += 1
+    assert {(r.feed, r.channel, r.day, r.label): r.n_posts for r in got.collect()} == dict(want)
