@@ -455,7 +455,7 @@ def flatten_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post of every page response, scored with the word list."""
-    flat = pages.flatten_page_responses(read_table(spark, data_dir, "page_responses"))
+    flat = pages.flatten_page_responses(spread(read_table(spark, data_dir, "page_responses")))
     return score_sentiment(flat, "text", "lexicon").select(
         "response_id", "pos", "post_key", "text", "sentiment", "sentiment_score"
     )
@@ -500,7 +500,7 @@ def lexicon_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable exported lines as sample records; the rest are written to a
     quarantine table."""
-    lines = read_table(spark, data_dir, "review_lines")
+    lines = spread(read_table(spark, data_dir, "review_lines"))
     reviews.quarantine_review_lines(lines).write.mode("append").parquet(fresh_location(spark, "review-quarantine"))
     return reviews.parse_review_lines(lines)
 
@@ -508,7 +508,7 @@ def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported lines that are not one JSON object, written to a quarantine table."""
     path = fresh_location(spark, "review-quarantine")
-    reviews.quarantine_review_lines(read_table(spark, data_dir, "review_lines")).write.mode("append").parquet(path)
+    reviews.quarantine_review_lines(spread(read_table(spark, data_dir, "review_lines"))).write.mode("append").parquet(path)
     return spark.read.schema(
         "line_id bigint, file_name string, line_no bigint, line string, reason string"
     ).parquet(path)
@@ -516,7 +516,7 @@ def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable exported review scored with the word list."""
-    parsed = reviews.parse_review_lines(read_table(spark, data_dir, "review_lines"))
+    parsed = reviews.parse_review_lines(spread(read_table(spark, data_dir, "review_lines")))
     return score_sentiment(parsed, "text", "lexicon").select("line_id", "id", "ts", "sentiment", "sentiment_score")
 
 
@@ -538,7 +538,7 @@ def stream_parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reviews_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable reviews written as JSON lines, read back with the sample schema."""
     path = fresh_location(spark, "reviews-jsonl")
-    records = sample_records(reviews.parse_review_lines(read_table(spark, data_dir, "review_lines")))
+    records = sample_records(reviews.parse_review_lines(spread(read_table(spark, data_dir, "review_lines"))))
     write_jsonl(records, path)
     return read_jsonl(spark, path, SAMPLE_RECORD)
 
