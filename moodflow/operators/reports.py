@@ -103,9 +103,9 @@ def most_negative_channels(
     """The ``k`` forum channels with the greatest share of NEGATIVE current posts,
     among channels with at least ``min_posts`` posts; ties by more posts, then by
     channel name."""
-    latest = score_latest_posts(posts.where(F.col("feed") == "forum"), scorer).where(
-        (F.col("feed") == "forum") & F.col("channel").isNotNull()
-    )
+    # The current version is chosen over all feeds first: a post id whose newest
+    # copy is not a forum post must not fall back to an older forum copy.
+    latest = score_latest_posts(posts, scorer).where((F.col("feed") == "forum") & F.col("channel").isNotNull())
     per_channel = (
         latest.groupBy("channel")
         .agg(
