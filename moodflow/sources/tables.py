@@ -39,6 +39,20 @@ def stream_table(
     return reader.parquet(path)
 
 
+def stream_messages(spark: SparkSession, path: str | None = None, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    """Unbounded subscription to a message log, one row per message.
+
+    A Parquet log folder by default; ``fmt`` and ``options`` select any streaming
+    connector that yields at least ``subject`` and ``value`` (a file source needs
+    the schema, which defaults to the message log's).  Cancelling is
+    ``StreamingQuery.stop()`` on the query that reads it.
+    """
+    reader = spark.readStream.format(fmt).options(**options)
+    if schema is not None or fmt in ("parquet", "json", "orc", "csv"):
+        reader = reader.schema(schema if schema is not None else TABLES["message_log"])
+    return reader.load(path) if path is not None else reader.load()
+
+
 def stream_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Streaming read of one landed table stored as ``<name>.parquet`` in ``data_dir``."""
     return stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")

@@ -100,3 +100,19 @@ def test_review_line_stream_routes_every_line_once(spark, sf001, scratch):
         streams.start_parse_review_lines(spark, lines, parsed, bad, ck).awaitTermination()
     total = spark.read.parquet(lines).count()
     assert spark.read.parquet(parsed).count() + spark.read.parquet(bad).count() == total
+
+
+def test_stream_messages_with_connector_options(spark, sf0001, scratch):
+    from moodflow.sources.tables import stream_messages
+
+    stream = stream_messages(spark, sf0001, pathGlobFilter="message_log.parquet")
+    view = streams.score_stream_view(spark, stream, view="incoming")
+    q = (
+        view.writeStream.format("parquet")
+        .option("checkpointLocation", f"{scratch}/ck")
+        .trigger(availableNow=True)
+        .start(f"{scratch}/out")
+    )
+    q.awaitTermination()
+    batch = score_messages(spark.read.schema(MESSAGE_LOG).parquet(f"{sf0001}/message_log.parquet"))
+    assert _rows(spark.read.parquet(f"{scratch}/out")) == _rows(batch)
