@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 DEFAULT_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"

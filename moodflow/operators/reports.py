@@ -10,10 +10,10 @@ reducer as one partial count per task, not as its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodflow.functions.lexicon import DEFAULT_LEXICON, Lexicon, hits_expr
+from moodflow.functions.lexicon import DEFAULT_LEXICON, Lexicon, hits_expr, lowered_clean, side_count
 from moodflow.functions.text import utc_day, utc_hour_start
 from moodflow.operators.feeds import latest_versions
 from moodflow.operators.messages import decode_payloads
@@ -198,3 +198,42 @@ def subject_negative_trend(log: DataFrame, days: int = 7, scorer: "Scorer | str"
         (F.col("n_negative") / F.col("n_messages")).alias("neg_share"),
         (F.sum("n_negative").over(trailing) / F.sum("n_messages").over(trailing)).alias("neg_share_7d"),
     )
+
+
+def normalised_lang(lang: Column | str = "lang") -> Column:
+    """Primary language subtag, lower-case: 'EN' and 'en ' give 'en', 'de-DE' gives
+    'de', 'es-419' gives 'es'; NULL, '' and 'und' give NULL."""
+    c = F.col(lang) if isinstance(lang, str) else lang
+    primary = F.split(F.lower(F.trim(c)), "[-_]", 2)[0]
+    return F.when((primary != "") & (primary != "und"), primary)
+
+
+def lexicon_coverage_by_lang(posts: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """Per normalised language of the current post versions: posts, posts whose
+    text cleans to something, and how many of those hit no term of the word list,
+    with that share -- where the share is high the word list is blind.
+
+    Each landed copy is measured where it was read (the cleaned text bound once);
+    only post id, landing time, language and two flags cross the shuffle that picks
+    the current copy, and the per-language counts are partially aggregated.
+    """
+
+    def flags(t: Column) -> Column:
+        hits = side_count(t, lexicon.positive) + side_count(t, lexicon.negative)
+        return F.struct((t != "").alias("has_text"), ((t != "") & (hits == 0)).alias("no_hit"))
+
+    measured = posts.select(
+        "post_id",
+        "ingested_at",
+        normalised_lang("lang").alias("lang"),
+        F.transform(F.array(lowered_clean("text")), flags)[0].alias("f"),
+    ).select("post_id", "ingested_at", "lang", F.col("f.has_text").alias("has_text"), F.col("f.no_hit").alias("no_hit"))
+    latest = latest_versions(measured)
+    per_lang = latest.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum(F.col("has_text").cast("long")).alias("n_with_text"),
+        F.sum(F.col("no_hit").cast("long")).alias("n_no_hits"),
+    )
+    return per_lang.withColumn(
+        "no_hit_share", F.when(F.col("n_with_text") > 0, F.col("n_no_hits") / F.col("n_with_text"))
+    )

@@ -316,3 +316,16 @@ SELECT subject, day, n_messages, n_negative, n_negative / n_messages AS neg_shar
 FROM daily
 WINDOW w AS (PARTITION BY subject ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
+
+LEXICON_COVERAGE_BY_LANG = f"""
+WITH cur AS (
+  SELECT t, CASE WHEN primary_tag IN ('', 'und') THEN NULL ELSE primary_tag END AS lang
+  FROM (SELECT lower({_clean('text')}) AS t, regexp_extract(lower(trim(lang)), '^[^_-]*') AS primary_tag
+        FROM ({CURRENT_POST_VERSIONS}))
+)
+SELECT lang, count(*)::BIGINT AS n_posts,
+       sum(CASE WHEN t <> '' THEN 1 ELSE 0 END)::BIGINT AS n_with_text,
+       sum(CASE WHEN t <> '' AND {_side('t', DEFAULT_POSITIVE)} + {_side('t', DEFAULT_NEGATIVE)} = 0 THEN 1 ELSE 0 END)::BIGINT AS n_no_hits,
+       CASE WHEN n_with_text > 0 THEN n_no_hits / n_with_text END AS no_hit_share
+FROM cur GROUP BY lang
+"""

@@ -18,7 +18,7 @@ from moodflow.functions.sql import register_sql_functions
 from moodflow.operators import feeds, messages, pages, reports, reviews
 from moodflow.operators.lexicons import lexicon_word_lists as word_lists
 from moodflow.operators.lexicons import dropped_lexicon_entries, load_lexicon
-from moodflow.operators.scoring import LexiconScorer, Scorer
+from moodflow.operators.scoring import Scorer
 from moodflow.operators.scoring import clean_text as add_clean
 from moodflow.operators.scoring import lexicon_counts as count_terms
 from moodflow.operators.scoring import score_sentiment, score_text_arrays
@@ -259,6 +259,11 @@ def label_changes_after_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_changes_after_edit(spread(_posts(spark, data_dir)))
 
 
+def lexicon_coverage_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the share of current posts with text that hit no default term."""
+    return reports.lexicon_coverage_by_lang(spread(_posts(spark, data_dir)), DEFAULT_LEXICON)
+
+
 def subject_negative_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily NEGATIVE share per subject with its trailing seven-day share."""
     return reports.subject_negative_trend(spread(_log(spark, data_dir)))
