@@ -209,3 +209,16 @@ def test_dropped_lexicon_entries(spark):
     assert lists == {("positive", "soft"): 3, ("negative", "bad"): 1, ("negative", "soft"): 1}
     lex = load_lexicon(df, "care")
     assert lex.positive == ("soft",) and lex.negative == ("bad", "soft")
+
+
+def test_unclosed_tags_clean_in_linear_time(spark):
+    import time
+
+    # A made-up body of 40,000 unclosed '<' (the simple tag pattern rescans the
+    # rest of the text from every one of them).
+    body = "<" * 40_000 + " soft\n<<x"
+    df = _texts_df(spark, [body])
+    t0 = time.perf_counter()
+    got = df.select(clean("text").alias("c")).first().c
+    assert time.perf_counter() - t0 < 10
+    assert got == py_clean(body)
