@@ -46,11 +46,14 @@ def generate_reviews(
     topic: str = "soft toy",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """``count`` records: id ``sample-<i>`` for i from 0, timestamp ``now`` minus 0
-    to 10,000 whole minutes (inclusive), text one of the nine sentences."""
+    """``count`` records: id ``sample-<i>`` for i from 0, timestamp ``now`` (default:
+    the current time, taken once on the driver) minus 0 to 10,000 whole minutes
+    (inclusive), text one of the nine sentences."""
     if count < 0:
         raise ValueError("count must not be negative")
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = now or dt.datetime.now(dt.timezone.utc)
+    if now.tzinfo is None:  # a naive time is read as UTC, whatever the session zone
+        now = now.replace(tzinfo=dt.timezone.utc)
     texts = F.array(*[F.lit(s.format(topic=topic)) for s in SAMPLE_SENTENCES])
     rows = spark.range(0, count, numPartitions=num_partitions)
     i = F.col("id")

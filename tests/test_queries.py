@@ -102,3 +102,14 @@ def test_strict_decoding_fails_on_malformed_bodies(spark, sf001):
 def test_strict_stream_stops_on_malformed_body(spark, sf001):
     with pytest.raises(Exception, match="INVALID_UTF8"):
         runs.stream_score_messages_strict(spark, sf001)
+
+
+def test_day_and_hour_buckets_ignore_the_session_time_zone(spark, sf001):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for name in ("sentiment_counts_by_channel_day", "hourly_subject_sentiment", "parse_review_lines"):
+            job, sql = CASES[name]
+            assert diff(job(spark, sf001), sf001, sql) is None, name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
