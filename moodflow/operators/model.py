@@ -25,11 +25,25 @@ PredictFn = Callable[[list[str]], list[dict]]
 _PREDICTORS: dict[str, PredictFn] = {}
 
 
-def resolve_device(setting: str | int | None = "auto") -> int:
-    """Device index for a pipeline: -1 is CPU, 0 the first GPU.
+def assigned_gpu() -> int | None:
+    """The first GPU that Spark's resource scheduling assigned to the running task
+    (``spark.task.resource.gpu.amount``), or None outside a task or without one."""
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    gpus = ctx.resources().get("gpu") if ctx is not None else None
+    if gpus is None or not gpus.addresses:
+        return None
+    return int(gpus.addresses[0])
+
+
+def resolve_device(setting: str | int | None = "auto", assigned: int | None = None) -> int:
+    """Device index for a pipeline: -1 is CPU, otherwise a GPU index.
 
     '0', 'false', 'no' and 'cpu' (trimmed, any case) force the CPU; any other
-    setting uses GPU 0 when CUDA is available, else the CPU.
+    setting uses a GPU when CUDA is available, else the CPU.  The GPU is the one
+    Spark assigned to the task when there is one (so tasks sharing a multi-GPU
+    executor use different devices), else GPU 0.
     """
     text = "auto" if setting is None else str(setting).strip().lower()
     if text in {"0", "false", "no", "cpu"}:
@@ -37,7 +51,9 @@ def resolve_device(setting: str | int | None = "auto") -> int:
     if importlib.util.find_spec("torch") is None:
         return -1
     torch = importlib.import_module("torch")
-    return 0 if torch.cuda.is_available() else -1
+    if not torch.cuda.is_available():
+        return -1
+    return 0 if assigned is None else assigned
 
 
 def model_library_available() -> bool:
@@ -55,13 +71,13 @@ class TransformersLoader:
 
     @property
     def key(self) -> str:
-        return f"transformers:{self.model}:{self.device}:{self.truncation}"
+        return f"transformers:{self.model}:{self.device}:{self.truncation}:{assigned_gpu()}"
 
     def __call__(self) -> PredictFn:
         from transformers import pipeline
 
         pipe = pipeline(
-            "sentiment-analysis", model=self.model, device=resolve_device(self.device)
+            "sentiment-analysis", model=self.model, device=resolve_device(self.device, assigned_gpu())
         )
         truncation = self.truncation
 
