@@ -178,7 +178,7 @@ def feeds_to_scores(spark: SparkSession, data_dir: str, subject: str = SUBJECT)
 def encode_messages_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed post appended to a subject-partitioned log on its feed's subject."""
     log_path = fresh_location(spark, "message-log")
-    append_messages(feeds.encode_messages_by_feed(_posts(spark, data_dir)), log_path, files_per_subject=4)
+    append_messages(feeds.encode_messages_by_feed(_posts(spark, data_dir)), log_path, rebalance=True)
     return (
         spark.read.schema("post_id bigint, value binary, subject string")
         .option("basePath", log_path)
