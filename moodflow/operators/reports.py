@@ -237,3 +237,28 @@ def lexicon_coverage_by_lang(posts: DataFrame, lexicon: Lexicon = DEFAULT_LEXICO
     return per_lang.withColumn(
         "no_hit_share", F.when(F.col("n_with_text") > 0, F.col("n_no_hits") / F.col("n_with_text"))
     )
+
+
+def weekly_channel_sentiment_shift(posts: DataFrame, scorer: "Scorer | str" = "lexicon") -> DataFrame:
+    """Per forum channel and ISO week (Monday, UTC) of creation, over the current
+    version of each post: posts, NEGATIVE posts, their share, the share of the
+    calendar week before (NULL when that week had no posts) and the change.
+
+    Posts are labelled and reduced to their current version as in
+    :func:`score_latest_posts`, counted per channel and week with partial
+    aggregation, and only then ordered per channel: the window holds one row per
+    week of a channel, however many posts the channel has.
+    """
+    latest = score_latest_posts(posts, scorer).where((F.col("feed") == "forum") & F.col("channel").isNotNull())
+    day = utc_day("created_at")
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    weekly = latest.groupBy("channel", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum((F.col("sentiment") == "NEGATIVE").cast("long")).alias("n_negative"),
+    ).withColumn("neg_share", F.col("n_negative") / F.col("n_posts"))
+    by_week = Window.partitionBy("channel").orderBy("week_start")
+    prev_week = F.lag("week_start").over(by_week)
+    prev_share = F.when(prev_week == F.date_sub("week_start", 7), F.lag("neg_share").over(by_week))
+    return weekly.select(
+        "channel", "week_start", "n_posts", "n_negative", "neg_share", prev_share.alias("prev_neg_share")
+    ).withColumn("change", F.col("neg_share") - F.col("prev_neg_share"))

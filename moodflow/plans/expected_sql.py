@@ -329,3 +329,14 @@ SELECT lang, count(*)::BIGINT AS n_posts,
        CASE WHEN n_with_text > 0 THEN n_no_hits / n_with_text END AS no_hit_share
 FROM cur GROUP BY lang
 """
+
+WEEKLY_CHANNEL_SENTIMENT_SHIFT = f"""
+WITH weekly AS (
+  SELECT channel, CAST(date_trunc('week', {_utc_day('created_at')}) AS DATE) AS week_start, count(*)::BIGINT AS n_posts,
+         sum(CASE WHEN sentiment = 'NEGATIVE' THEN 1 ELSE 0 END)::BIGINT AS n_negative
+  FROM ({CURRENT_POST_SCORES}) WHERE feed = 'forum' AND channel IS NOT NULL GROUP BY ALL
+), shares AS (SELECT *, n_negative / n_posts AS neg_share FROM weekly)
+SELECT s.channel, s.week_start, s.n_posts, s.n_negative, s.neg_share, p.neg_share AS prev_neg_share,
+       s.neg_share - p.neg_share AS change
+FROM shares s LEFT JOIN shares p ON p.channel = s.channel AND p.week_start = CAST(s.week_start - INTERVAL 7 DAY AS DATE)
+"""

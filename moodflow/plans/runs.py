@@ -264,6 +264,11 @@ def lexicon_coverage_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lexicon_coverage_by_lang(spread(_posts(spark, data_dir)), DEFAULT_LEXICON)
 
 
+def weekly_channel_sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week change of the NEGATIVE share per forum channel."""
+    return reports.weekly_channel_sentiment_shift(spread(_posts(spark, data_dir)))
+
+
 def subject_negative_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily NEGATIVE share per subject with its trailing seven-day share."""
     return reports.subject_negative_trend(spread(_log(spark, data_dir)))

@@ -20,6 +20,7 @@ CASES = {
     "label_changes_after_edit": (runs.label_changes_after_edit, e.LABEL_CHANGES_AFTER_EDIT),
     "subject_negative_trend": (runs.subject_negative_trend, e.SUBJECT_NEGATIVE_TREND),
     "lexicon_coverage_by_lang": (runs.lexicon_coverage_by_lang, e.LEXICON_COVERAGE_BY_LANG),
+    "weekly_channel_sentiment_shift": (runs.weekly_channel_sentiment_shift, e.WEEKLY_CHANNEL_SENTIMENT_SHIFT),
     "label_counts_by_source_day": (runs.label_counts_by_source_day, e.DAILY_SOURCE_LABEL_COUNTS),
     "filter_subject": (runs.filter_subject, e.SUBJECT_MESSAGES),
     "latest_channel_posts": (runs.latest_channel_posts, e.NEWEST_CHANNEL_POSTS),
