@@ -3,7 +3,8 @@ physical plans (no Python worker or shuffle for word-list scoring)."""
 
 from __future__ import annotations
 
-import os
+import contextlib
+import io
 from dataclasses import dataclass
 
 import pytest
@@ -13,9 +14,6 @@ from moodflow.operators.model import ModelScorer, predict_batches, resolve_devic
 from moodflow.operators.scoring import LexiconScorer, resolve_scorer, score_sentiment, score_text_arrays
 from moodflow.plans import runs
 
-LOG = os.path.join(os.environ.get("TMPDIR", "/tmp"), "moodflow-stub-calls")
-
-
 @dataclass(frozen=True)
 class LengthModel:
     """A made-up classifier: 'long' for texts over 20 characters, else 'short',
@@ -108,7 +106,10 @@ def test_auto_scorer_without_model_library_is_the_word_list():
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_word_list_scoring_has_no_python_and_no_shuffle(spark, sf001):
@@ -129,8 +130,7 @@ def test_model_is_planned_once_under_a_filter(spark):
 def test_filter_on_label_keeps_one_cleaning(spark):
     df = spark.createDataFrame([(1, "soft <b>toy</b>")], "id int, text string")
     scored = score_sentiment(df, "text").where(F.col("sentiment") == "POSITIVE")
-    plan = spark.sparkContext._jvm.java.lang.String(_plan(scored))
-    assert str(plan).count("regexp_replace") <= 4
+    assert _plan(scored).count("regexp_replace") <= 4
 
 
 def _brute_force_label(text):
