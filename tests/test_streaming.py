@@ -116,3 +116,13 @@ def test_stream_messages_with_connector_options(spark, sf0001, scratch):
     q.awaitTermination()
     batch = score_messages(spark.read.schema(MESSAGE_LOG).parquet(f"{sf0001}/message_log.parquet"))
     assert _rows(spark.read.parquet(f"{scratch}/out")) == _rows(batch)
+
+
+def test_hourly_stream_with_bounded_dedup_state(spark, sf001, scratch):
+    log, out, ck = f"{scratch}/log", f"{scratch}/hourly", f"{scratch}/ck"
+    _land(sf001, "message_log", log, "a.parquet")
+    streams.start_hourly_subject_sentiment(spark, log, out, ck, dedup_within="1 hour").awaitTermination()
+    _land(sf001, "message_log", log, "b.parquet")
+    streams.start_hourly_subject_sentiment(spark, log, out, ck, dedup_within="1 hour").awaitTermination()
+    batch = reports.hourly_subject_sentiment(spark.read.schema(MESSAGE_LOG).parquet(f"{log}/a.parquet"))
+    assert _rows(spark.read.parquet(out)) == _rows(batch)
