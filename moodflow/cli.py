@@ -86,7 +86,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if args.incremental:
             if not args.checkpoint:
                 raise SystemExit("--incremental needs --checkpoint")
-            incremental_score_job(spark, args.log, args.results, args.checkpoint, args.subject, args.scorer, spread_to=args.spread_to)
+            incremental_score_job(
+                spark, args.log, args.results, args.checkpoint, args.subject, args.scorer, spread_to=args.spread_to
+            )
         else:
             batch_score_job(spark, args.log, args.results, args.subject, args.scorer, spread_to=args.spread_to)
         return 0

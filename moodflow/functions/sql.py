@@ -42,7 +42,9 @@ def register_sql_functions(
     Returns the names used.  NULL arguments give NULL, '', NEUTRAL and 0.0."""
     n = {**DEFAULT_NAMES, **(names or {})}
     s = resolve_scorer(scorer)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {n['text']}(v BINARY) RETURNS STRING RETURN {payload_text_sql('v')}")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {n['text']}(v BINARY) RETURNS STRING RETURN {payload_text_sql('v')}"
+    )
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {n['clean']}(t STRING) RETURNS STRING RETURN {clean_sql('t')}")
     if isinstance(s, LexiconScorer):
         spark.sql(

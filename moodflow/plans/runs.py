@@ -114,7 +114,11 @@ def custom_lexicon_label(spark: SparkSession, data_dir: str, lexicon: str = "car
     posts = spread(_posts(spark, data_dir).select("post_id", "text"))
     counted = count_terms(posts, "text", lex)
     return counted.select(
-        "post_id", "pos", "neg", label_of(F.col("pos"), F.col("neg")).alias("sentiment"), F.lit(0.0).alias("sentiment_score")
+        "post_id",
+        "pos",
+        "neg",
+        label_of(F.col("pos"), F.col("neg")).alias("sentiment"),
+        F.lit(0.0).alias("sentiment_score"),
     )
 
 
@@ -347,7 +351,9 @@ def batch_score_messages_incremental(spark: SparkSession, data_dir: str, subject
     results = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     for _ in range(2):
-        incremental_score_job(spark, data_dir, results, checkpoint, subject, file_glob=_file("message_log"), spread_to=_cores(spark))
+        incremental_score_job(
+            spark, data_dir, results, checkpoint, subject, file_glob=_file("message_log"), spread_to=_cores(spark)
+        )
     return _read_scored(spark, results)
 
 
@@ -383,7 +389,17 @@ def stream_score_to_sql_table(
     url, driver = _database(url, driver)
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_score_stream_to_jdbc(
-        spark, data_dir, checkpoint, url, table, user, password, driver, subject, file_glob=_file("message_log"), spread_to=_cores(spark)
+        spark,
+        data_dir,
+        checkpoint,
+        url,
+        table,
+        user,
+        password,
+        driver,
+        subject,
+        file_glob=_file("message_log"),
+        spread_to=_cores(spark),
     ).awaitTermination()
     return read_jdbc(spark, url, table, user, password, driver, pushDownPredicate="false")
 
@@ -518,7 +534,8 @@ def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported lines that are not one JSON object, written to a quarantine table."""
     path = fresh_location(spark, "review-quarantine")
-    reviews.quarantine_review_lines(spread(read_table(spark, data_dir, "review_lines"))).write.mode("append").parquet(path)
+    lines = spread(read_table(spark, data_dir, "review_lines"))
+    reviews.quarantine_review_lines(lines).write.mode("append").parquet(path)
     return spark.read.schema(
         "line_id bigint, file_name string, line_no bigint, line string, reason string"
     ).parquet(path)

@@ -39,7 +39,9 @@ def stream_table(
     return reader.parquet(path)
 
 
-def stream_messages(spark: SparkSession, path: str | None = None, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+def stream_messages(
+    spark: SparkSession, path: str | None = None, fmt: str = "parquet", schema=None, **options
+) -> DataFrame:
     """Unbounded subscription to a message log, one row per message.
 
     A Parquet log folder by default; ``fmt`` and ``options`` select any streaming
