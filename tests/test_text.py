@@ -222,3 +222,20 @@ def test_unclosed_tags_clean_in_linear_time(spark):
     got = df.select(clean("text").alias("c")).first().c
     assert time.perf_counter() - t0 < 10
     assert got == py_clean(body)
+
+
+def test_sql_functions_match_column_expressions(spark):
+    from moodflow.functions.sql import register_sql_functions
+
+    names = register_sql_functions(spark, "lexicon", {"clean": "t_clean", "label": "t_label", "text": "t_text"})
+    texts = ODD_TEXTS + _fuzz_texts(500, seed=21)
+    df = _texts_df(spark, texts)
+    df.createOrReplaceTempView("fuzzed_texts")
+    got = spark.sql(f"SELECT i, {names['clean']}(text) AS c, {names['label']}(text) AS l FROM fuzzed_texts").collect()
+    want = {r.i: (r.c, r.l) for r in df.select("i", clean("text").alias("c"), label_expr("text").alias("l")).collect()}
+    assert {r.i: (r.c, r.l) for r in got} == want
+    values = ODD_BYTES + _fuzz_bytes(300, seed=4)
+    bdf = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v binary")
+    bdf.createOrReplaceTempView("fuzzed_bodies")
+    sql = {r.i: r.t for r in spark.sql(f"SELECT i, {names['text']}(v) AS t FROM fuzzed_bodies").collect()}
+    assert sql == {i: v.decode("utf-8", "ignore") for i, v in enumerate(values)}
