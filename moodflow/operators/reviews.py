@@ -69,7 +69,25 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     NULL.  ``text`` is the decoded JSON string, NULL when missing, null or not a
     string.  Other fields are ignored.
     """
-    return _with_parse(lines).where(F.col("__ok")).select(
+    return parsed_of_split(split_review_lines(lines))
+
+
+def quarantine_review_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are not one JSON object, with reason 'empty' (nothing left after
+    stripping) or 'malformed'; the original line passes through unstripped."""
+    return quarantined_of_split(split_review_lines(lines))
+
+
+def split_review_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``__ok`` (readable), ``__s`` (stripped) and ``__v`` (parsed).
+    :func:`parsed_of_split` and :func:`quarantined_of_split` are projections of
+    this one frame, so a caller that persists it parses each line once for both."""
+    return _with_parse(lines)
+
+
+def parsed_of_split(split: DataFrame) -> DataFrame:
+    """The readable rows of a :func:`split_review_lines` frame as sample records."""
+    return split.where(F.col("__ok")).select(
         "line_id",
         "file_name",
         "line_no",
@@ -79,10 +97,9 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_review_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not one JSON object, with reason 'empty' (nothing left after
-    stripping) or 'malformed'; the original line passes through unstripped."""
-    return _with_parse(lines).where(~F.col("__ok")).select(
+def quarantined_of_split(split: DataFrame) -> DataFrame:
+    """The unreadable rows of a :func:`split_review_lines` frame, with the reason."""
+    return split.where(~F.col("__ok")).select(
         "line_id",
         "file_name",
         "line_no",
@@ -91,12 +108,6 @@ def quarantine_review_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_review_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``__ok`` (readable), ``__s`` (stripped) and ``__v`` (parsed);
-    the parsed and quarantined outputs are both projections of this one frame."""
-    return _with_parse(lines)
-
-
 def _with_parse(lines: DataFrame) -> DataFrame:
     s = F.col("__s")
     staged = lines.withColumn("__s", stripped_line("line")).withColumn("__v", F.try_parse_json(s))

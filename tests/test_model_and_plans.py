@@ -166,3 +166,21 @@ def test_model_label_counts_equal_brute_force(spark, sf0001):
     for r in latest.values():
         want[(r.feed, r.channel, dt.date(r.created_at.year, r.created_at.month, r.created_at.day), _brute_force_label(r.text)[0])] += 1
     assert {(r.feed, r.channel, r.day, r.label): r.n_posts for r in got.collect()} == dict(want)
+
+
+def test_persisted_split_parses_each_line_once(spark):
+    from moodflow.operators.reviews import parsed_of_split, quarantined_of_split, split_review_lines
+
+    lines = spark.createDataFrame(
+        [(1, "a.jsonl", 1, '{"id": 1, "text": "soft"}'), (2, "a.jsonl", 2, "{oops")],
+        "line_id bigint, file_name string, line_no bigint, line string",
+    )
+    staged = split_review_lines(lines).persist()
+    try:
+        for out in (parsed_of_split(staged), quarantined_of_split(staged)):
+            above_cache = _plan(out).split("InMemoryTableScan")[0]
+            assert "parse_json" not in above_cache and "parseJson" not in above_cache
+        assert [r.line_id for r in parsed_of_split(staged).collect()] == [1]
+        assert [(r.line_id, r.reason) for r in quarantined_of_split(staged).collect()] == [(2, "malformed")]
+    finally:
+        staged.unpersist()
