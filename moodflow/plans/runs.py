@@ -17,7 +17,7 @@ from moodflow.functions.lexicon import DEFAULT_LEXICON, label_of
 from moodflow.functions.sql import register_sql_functions
 from moodflow.operators import feeds, messages, pages, reports, reviews
 from moodflow.operators.lexicons import lexicon_word_lists as word_lists
-from moodflow.operators.lexicons import dropped_lexicon_entries, load_lexicon
+from moodflow.operators.lexicons import dropped_lexicon_entries, table_lexicon_counts
 from moodflow.operators.scoring import Scorer
 from moodflow.operators.scoring import clean_text as add_clean
 from moodflow.operators.scoring import lexicon_counts as count_terms
@@ -110,9 +110,8 @@ def model_score_posts(spark: SparkSession, data_dir: str, scorer: "Scorer | str"
 
 def custom_lexicon_label(spark: SparkSession, data_dir: str, lexicon: str = "care_v2") -> DataFrame:
     """Every landed post labelled with a word list from the term table."""
-    lex = load_lexicon(read_table(spark, data_dir, "lexicon_terms"), lexicon)
     posts = spread(_posts(spark, data_dir).select("post_id", "text"))
-    counted = count_terms(posts, "text", lex)
+    counted = table_lexicon_counts(posts, "text", read_table(spark, data_dir, "lexicon_terms"), lexicon)
     return counted.select(
         "post_id",
         "pos",

@@ -239,3 +239,50 @@ def test_sql_functions_match_column_expressions(spark):
     bdf.createOrReplaceTempView("fuzzed_bodies")
     sql = {r.i: r.t for r in spark.sql(f"SELECT i, {names['text']}(v) AS t FROM fuzzed_bodies").collect()}
     assert sql == {i: v.decode("utf-8", "ignore") for i, v in enumerate(values)}
+
+
+def test_large_lexicon_path_counts_like_the_native_one(spark):
+    from moodflow.functions.text import clean as clean_col
+    from moodflow.operators.lexicons import table_lexicon_counts
+
+    # A made-up term table: self-overlapping terms, a term on both sides, a term
+    # inside another, non-ASCII terms and a repeated entry.
+    terms = [
+        (1, "big", "positive", "aa"),
+        (2, "big", "positive", "soft"),
+        (3, "big", "negative", "soft"),
+        (4, "big", "negative", "light"),
+        (5, "big", "negative", "delight"),
+        (6, "big", "positive", "café"),
+        (7, "big", "positive", "ß"),
+        (8, "big", "negative", "aaa"),
+        (8, "big", "negative", "aaa"),
+        (9, "other", "positive", "bad"),
+    ]
+    table = spark.createDataFrame(terms, "term_id long, lexicon string, polarity string, term string")
+    texts = [
+        "aaaa", "aaaaa", "Soft SOFT soft", "delightful light", "CAFÉ café <b>aa</b>a",
+        "ßß straße", "", None, "    ", "bad", "softsoft delightdelight",
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    native = {r.id: (r.pos, r.neg) for r in table_lexicon_counts(df, "text", table, "big").collect()}
+    shipped = {r.id: (r.pos, r.neg) for r in table_lexicon_counts(df, "text", table, "big", max_inline=0).collect()}
+    lowered = {r.id: r.t for r in df.select("id", F.lower(clean_col("text")).alias("t")).collect()}
+    pos_terms, neg_terms = ("aa", "soft", "café", "ß"), ("soft", "light", "delight", "aaa")
+    brute = {i: (sum(t.count(w) for w in pos_terms), sum(t.count(w) for w in neg_terms)) for i, t in lowered.items()}
+    assert native == brute
+    assert shipped == brute
+
+
+def test_large_lexicon_over_the_byte_bound_is_refused(spark):
+    import pytest
+
+    from moodflow.operators.lexicons import table_lexicon_counts
+
+    table = spark.createDataFrame(
+        [(1, "big", "positive", "soft"), (2, "big", "negative", "bad")],
+        "term_id long, lexicon string, polarity string, term string",
+    )
+    df = spark.createDataFrame([(1, "soft")], "id int, text string")
+    with pytest.raises(ValueError):
+        table_lexicon_counts(df, "text", table, "big", max_inline=1, max_bytes=5)
