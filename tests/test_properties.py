@@ -41,3 +41,24 @@ def test_term_count_property(spark, values, term):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
     got = dict(df.select("i", term_count(F.col("t"), term).alias("n")).collect())
     assert [got[i] for i in range(len(values))] == [v.count(term) for v in values]
+
+
+TERMS = st.text(alphabet=st.sampled_from(list("abl") + ["é", "🧸"]), min_size=1, max_size=3)
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.text(alphabet=st.sampled_from(list("abl ") + ["é", "🧸"]), max_size=60),
+    st.lists(TERMS, max_size=6, unique=True),
+    st.lists(TERMS, max_size=6, unique=True),
+)
+def test_automaton_counts_equal_str_count(text, positive, negative):
+    from moodflow.operators.lexicons import _automaton, count_occurrences
+
+    both = set(positive) & set(negative)
+    words = [(t, 1, 1 if t in both else 0) for t in positive] + [(t, 0, 1) for t in negative if t not in both]
+    if not words:
+        return
+    auto, n_terms = _automaton(words)
+    expected = (sum(text.count(w) for w in positive), sum(text.count(w) for w in negative))
+    assert count_occurrences(text, auto, n_terms) == expected
