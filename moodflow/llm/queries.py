@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.llm.decontamination import contamination
+from moodflow.llm.packing import pack_documents
 from moodflow.llm.repeats import remove_repeats
+from moodflow.llm.toxicity import fit_toxicity, toxicity
 from moodflow.sources.tables import table_path
 
+#: The score from which on a document counts as toxic.
+TOXIC = 0.3
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -35,3 +40,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages from earlier in the corpus are removed."""
     kept = remove_repeats(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"), "removed")
+
+
+def _held_out(parts: int, left: int) -> Column:
+    """Whether a document is kept from training: the CRC-32 of its id decides."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == left, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document; a quarter of the labels is held out to measure the model."""
+    docs, held_out = _table(spark, data_dir, "documents"), _held_out(4, 2)
+    model = fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in the training sequences."""
+    return pack_documents(_table(spark, data_dir, "documents"))
