@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.llm.decontamination import contamination
+from moodflow.llm.neighbours import nearest
 from moodflow.llm.packing import pack_documents
 from moodflow.llm.repeats import remove_repeats
+from moodflow.llm.secrets import KINDS, secret_spans
 from moodflow.llm.toxicity import fit_toxicity, toxicity
 from moodflow.sources.tables import table_path
 
@@ -58,3 +60,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_digest(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    """The number of spans of each known kind, a hash of these spans, and all spans as text."""
+    known = F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(F.array_remove(F.col(f"{spans}.kind"), kind)) for kind in kinds]
+    counts = [(F.size(spans) - others).cast("long").alias(f"n_{kind}") for kind, others in zip(kinds, counts)]
+    return [*counts, F.sha2(_joined(known).cast("binary"), 256).alias("base_sha256"), _joined(F.col(spans)).alias("spans")]
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and other random-looking strings."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+    return docs.select("doc_id", *_span_digest("found", KINDS[:3]))
