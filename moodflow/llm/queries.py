@@ -10,6 +10,7 @@ from moodflow.llm.neighbours import nearest
 from moodflow.llm.packing import pack_documents
 from moodflow.llm.repeats import remove_repeats
 from moodflow.llm.secrets import KINDS, secret_spans
+from moodflow.llm.similarity import similar_documents
 from moodflow.llm.toxicity import fit_toxicity, toxicity
 from moodflow.sources.tables import table_path
 
@@ -38,6 +39,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_documents(_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages from earlier in the corpus are removed."""
     kept = remove_repeats(_table(spark, data_dir, "documents"))
