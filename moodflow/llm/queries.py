@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from moodflow.llm.decontamination import contamination
 from moodflow.llm.neighbours import nearest
 from moodflow.llm.packing import pack_documents
+from moodflow.llm.personal import KINDS as PERSONAL_KINDS
+from moodflow.llm.personal import learn_contexts, with_personal_data
 from moodflow.llm.repeats import remove_repeats
 from moodflow.llm.secrets import KINDS, secret_spans
 from moodflow.llm.similarity import similar_documents
@@ -90,3 +92,10 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds passwords, keys and other random-looking strings."""
     docs = _table(spark, data_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
     return docs.select("doc_id", *_span_digest("found", KINDS[:3]))
+
+
+def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers and other identifiers of people."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_personal_data(docs, learn_contexts(docs), name="found")
+    return found.select("doc_id", *_span_digest("found", PERSONAL_KINDS[:4]))
