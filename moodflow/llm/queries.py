@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.llm.decontamination import contamination
+from moodflow.llm.language_model import score_documents
 from moodflow.llm.neighbours import nearest
 from moodflow.llm.packing import pack_documents
 from moodflow.llm.personal import KINDS as PERSONAL_KINDS
@@ -99,3 +100,8 @@ def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = with_personal_data(docs, learn_contexts(docs), name="found")
     return found.select("doc_id", *_span_digest("found", PERSONAL_KINDS[:4]))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is; a seventh of the documents is held out to measure the model."""
+    return score_documents(_table(spark, data_dir, "documents"), _held_out(7, 2))
