@@ -27,8 +27,10 @@ from moodflow.sources.storage import fresh_location
 
 #: Counters of the frequency sketch that orders shingles, as a power of two.
 COUNTER_BITS = 20
+#: Remainders of ids told apart when full sets are fetched, as a power of two.
+FILTER_BITS = 22
 #: Bits of a signature, min-hashes of a set, and characters of text whose prefixes share a range.
-SIGNATURE, MIN_HASHES, RANGE_CHARS = 256, 4, 8_000_000
+SIGNATURE, MIN_HASHES, RANGE_CHARS = 256, 4, 48_000_000
 _PAIRS_AT_ONCE = 2_000_000
 #: Stands for a missing id, after all others.
 _NO_ID = (1 << 63) - 1
@@ -225,11 +227,22 @@ def _pair(percent: int):
     return pair
 
 
-def _full_sets(size: int):
-    """The sorted shingle hashes of each text."""
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each remainder of the given ids; its size is fixed, and other ids may pass too."""
+    slot = F.pmod("id", F.lit(1 << FILTER_BITS))
+    words = ids.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(pmod(id, 64) as int))").alias("bit"))
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect()
+    held = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    held[[r[0] for r in rows]] = [r[1] for r in rows]
+    return np.unpackbits(held.view(np.uint8), bitorder="little").view(bool)
+
+
+def _full_sets(size: int, wanted: Broadcast):
+    """The sorted shingle hashes of each text whose id may be wanted."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted.value[batch["id"].to_numpy() & ((1 << FILTER_BITS) - 1)]))
             for a, b in slices(batch["text"]):
                 hashes, offsets = _ordered_sets(batch["text"][a:b], size, np.zeros(1 << COUNTER_BITS, np.uint32))
                 rows = [hashes[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])]
@@ -253,8 +266,9 @@ def _verified(percent: int):
 
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of classes whose full sets are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("tag")).distinct().join(classes.select("tag", "id"), "tag")
-    held = texts.join(wanted.select("id").distinct(), "id", "left_semi").mapInArrow(_full_sets(size), "tag long, hashes binary").dropDuplicates(["tag"])
+    tags = pairs.select(F.explode(F.array("a", "b")).alias("tag")).distinct()
+    wanted = texts.sparkSession.sparkContext.broadcast(_id_filter(classes.select("tag", "id").join(tags, "tag")))
+    held = texts.mapInArrow(_full_sets(size, wanted), "tag long, hashes binary").join(tags, "tag", "left_semi").dropDuplicates(["tag"])
     both = pairs.join(held.toDF("b", "right"), "b").join(held.toDF("a", "left"), "a")
     return both.where(_verified(percent)("left", "right")).select("a", "b")
 
