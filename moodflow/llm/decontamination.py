@@ -165,7 +165,7 @@ def _annotate(bench: Benchmark, texts: pa.Array, before: pa.Array) -> pa.Array:
     new = np.ones(len(hit), bool)
     new[1:] = (np.diff(hit) > 1) | (np.diff(owner[hit]) != 0)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(hit)) - 1
+    last = np.append(first, len(hit))[1:] - 1
     span_doc = owner[hit[first]]
     inside = words.offsets[span_doc]
     spans = pa.StructArray.from_arrays(
