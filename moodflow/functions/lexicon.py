@@ -59,22 +59,21 @@ def lowered_clean(text: Column | str) -> Column:
     return F.lower(clean(text))
 
 
-def term_count(t: Column, term: str) -> Column:
+def term_count(t: Column, term: str | Column) -> Column:
     """Non-overlapping occurrences of ``term`` in ``t`` (``t`` must not be NULL).
 
     Most texts hold few of the terms, so a ``contains`` scan (no allocation) skips
     the ``replace`` copy for the others; that cuts the counting cost by a third."""
-    width = len(term.encode("utf-8"))
-    removed = F.octet_length(t) - F.octet_length(F.replace(t, F.lit(term), F.lit("")))
-    count = F.floor(removed / F.lit(width)).cast("long")
-    return F.when(F.contains(t, F.lit(term)), count).otherwise(F.lit(0).cast("long"))
+    term = F.lit(term) if isinstance(term, str) else term
+    removed = F.octet_length(t) - F.octet_length(F.replace(t, term, F.lit("")))
+    count = F.floor(removed / F.octet_length(term)).cast("long")
+    return F.when(F.contains(t, term), count).otherwise(F.lit(0).cast("long"))
 
 
 def side_count(t: Column, terms: tuple[str, ...]) -> Column:
-    total: Column = F.lit(0).cast("long")
-    for term in terms:
-        total = total + term_count(t, term)
-    return total
+    """Occurrences of all ``terms``: a fold over one literal array, as deep for one term as for thousands."""
+    listed = F.array(*[F.lit(term) for term in terms]).cast("array<string>")
+    return F.aggregate(listed, F.lit(0).cast("long"), lambda total, term: total + term_count(t, term))
 
 
 def label_of(pos: Column, neg: Column) -> Column:

@@ -8,6 +8,8 @@ With a model scorer the label and score functions are Arrow-batched pandas UDFs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from moodflow.functions.lexicon import _sql_str, clean_sql, label_sql
@@ -19,6 +21,7 @@ DEFAULT_NAMES = {
     "clean": "clean_text",
     "label": "sentiment_label",
     "score": "sentiment_confidence",
+    "prediction": "sentiment_prediction",
 }
 
 _FFFD = "�"
@@ -39,7 +42,10 @@ def register_sql_functions(
     spark: SparkSession, scorer: "Scorer | str" = "lexicon", names: dict[str, str] | None = None
 ) -> dict[str, str]:
     """Registers temporary functions for payload decoding, cleaning, label and score.
-    Returns the names used.  NULL arguments give NULL, '', NEUTRAL and 0.0."""
+    Returns the names used.  NULL arguments give NULL, '', NEUTRAL and 0.0.
+
+    The prediction function gives label and score as one struct; a query that needs
+    both from a model calls it once and takes the fields."""
     n = {**DEFAULT_NAMES, **(names or {})}
     s = resolve_scorer(scorer)
     spark.sql(
@@ -52,17 +58,14 @@ def register_sql_functions(
             f"RETURN {label_sql('t', s.lexicon)}"
         )
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {n['score']}(t STRING) RETURNS DOUBLE RETURN 0.0D")
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {n['prediction']}(t STRING) RETURNS STRUCT<label: STRING, score: DOUBLE> "
+            f"RETURN named_struct('label', {label_sql('t', s.lexicon)}, 'score', 0.0D)"
+        )
         return n
-    # A model scorer: the prediction UDF is registered once and both SQL functions
-    # call it on the cleaned text.
-    pred = "__moodflow_predict"
+    # Each registration has a prediction UDF of its own, so that two scorers stay apart.
+    pred = f"moodflow_predict_{uuid.uuid4().hex}"
     spark.udf.register(pred, prediction_udf(s.loader, s.batch_size))
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {n['label']}(t STRING) RETURNS STRING "
-        f"RETURN {pred}({clean_sql('t')}).label"
-    )
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {n['score']}(t STRING) RETURNS DOUBLE "
-        f"RETURN {pred}({clean_sql('t')}).score"
-    )
+    for name, kind, field in (("prediction", "STRUCT<label: STRING, score: DOUBLE>", ""), ("label", "STRING", ".label"), ("score", "DOUBLE", ".score")):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {n[name]}(t STRING) RETURNS {kind} RETURN {pred}({clean_sql('t')}){field}")
     return n

@@ -110,7 +110,7 @@ def utc_hour_start(ts: Column | str) -> Column:
 
 # An ISO-8601 date-time: date, 'T', time, optional 1-6 fractional digits, and an
 # optional zone ('Z' or +hh:mm / -hh:mm).  Groups: 1 date-time, 2 fraction, 3 zone.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def utc_timestamp_from_iso(text: Column | str) -> Column:

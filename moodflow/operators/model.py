@@ -37,23 +37,26 @@ def assigned_gpu() -> int | None:
     return int(gpus.addresses[0])
 
 
+CPU_SETTINGS = ("0", "false", "no", "cpu")
+
+
 def resolve_device(setting: str | int | None = "auto", assigned: int | None = None) -> int:
-    """Device index for a pipeline: -1 is CPU, otherwise a GPU index.
+    """Device index for a pipeline: -1 is the CPU, any other number a GPU.
 
-    '0', 'false', 'no' and 'cpu' (trimmed, any case) force the CPU; any other
-    setting uses a GPU when CUDA is available, else the CPU.  The GPU is the one
-    Spark assigned to the task when there is one (so tasks sharing a multi-GPU
-    executor use different devices), else GPU 0.
+    ``CPU_SETTINGS`` (trimmed, any case) ask for the CPU.  Otherwise the task's own GPU is
+    taken if Spark assigned one, so that tasks on one machine use different devices, else
+    GPU 0; without CUDA it is the CPU.
     """
-    text = "auto" if setting is None else str(setting).strip().lower()
-    if text in {"0", "false", "no", "cpu"}:
-        return -1
-    if importlib.util.find_spec("torch") is None:
-        return -1
-    torch = importlib.import_module("torch")
-    if not torch.cuda.is_available():
-        return -1
-    return 0 if assigned is None else assigned
+    wants_gpu = str(setting).strip().lower() not in CPU_SETTINGS
+    return (assigned or 0) if wants_gpu and _has_cuda() else -1
+
+
+def _has_cuda() -> bool:
+    try:
+        import torch
+    except ImportError:
+        return False
+    return torch.cuda.is_available()
 
 
 def model_library_available() -> bool:
@@ -88,7 +91,7 @@ class TransformersLoader:
 
 
 def _predictor(loader) -> PredictFn:
-    key = getattr(loader, "key", None) or f"{type(loader).__qualname__}:{id(loader)}"
+    key = loader.key  # names the model, whatever object loads it
     fn = _PREDICTORS.get(key)
     if fn is None:
         fn = loader()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.functions.text import WHITESPACE_CLASS, utc_timestamp_from_iso
+from moodflow.functions.text import NON_SPACE_WHITESPACE, utc_timestamp_from_iso
 
 _BOM = "﻿"
 
@@ -21,7 +21,7 @@ def stripped_line(line: Column | str = "line") -> Column:
     included)."""
     c = F.col(line) if isinstance(line, str) else line
     no_bom = F.regexp_replace(c, "^" + _BOM, "")
-    return F.regexp_replace(no_bom, WHITESPACE_CLASS + "+$", "")
+    return F.rtrim(no_bom, F.lit(" " + NON_SPACE_WHITESPACE))
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -32,13 +32,15 @@ def is_json_object(s: Column, v: Column) -> Column:
     """True when ``s`` is exactly one complete JSON object.
 
     ``try_parse_json`` stops after the first value, so trailing text would go
-    unnoticed; wrapping the text in brackets turns any trailing value or stray
-    text into an invalid or longer array, which the second test rejects.
+    unnoticed; wrapped in brackets, alone and with one more value, an object gives
+    arrays of one and two values, and trailing text at least one other length.
     """
     wrapped = F.json_array_length(F.concat(F.lit("["), s, F.lit("]")))
+    longer = F.json_array_length(F.concat(F.lit("["), s, F.lit(",0]")))
     return F.coalesce(
         F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
         & (wrapped == 1)
+        & (longer == 2)
         & F.endswith(s, F.lit("}")),
         F.lit(False),
     )
@@ -47,14 +49,8 @@ def is_json_object(s: Column, v: Column) -> Column:
 def _id_text(v: Column, s: Column) -> Column:
     """The id as text: a JSON string as is, a JSON integer in decimal, else NULL."""
     kind = _json_type(v, "$.id")
-    raw = F.get_json_object(s, "$.id")
-    integral = (
-        kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | F.regexp_like(kind, F.lit(r"^DECIMAL\(\d+,0\)$"))
-    ) & F.regexp_like(raw, F.lit(r"^-?(0|[1-9][0-9]*)$"))
-    return (
-        F.when(kind == "STRING", F.try_variant_get(v, "$.id", "string"))
-        .when(integral, F.try_variant_get(v, "$.id", "string"))
-    )
+    raw = F.get_json_object(s, "$.id")  # keeps all digits of an integer of any size
+    return F.when(kind == "STRING", F.try_variant_get(v, "$.id", "string")).when(F.regexp_like(raw, F.lit(r"^-?(0|[1-9][0-9]*)\z")), raw)
 
 
 def _string_field(v: Column, path: str) -> Column:

@@ -42,7 +42,7 @@ from moodflow.sources.sinks import (
     write_jsonl,
 )
 from moodflow.sources.storage import fresh_location
-from moodflow.sources.tables import read_table, spread, table_path
+from moodflow.sources.tables import read_table, table_path
 from moodflow.streaming import jobs as streams
 
 SUBJECT = feeds.DEFAULT_SUBJECT
@@ -56,11 +56,6 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "message_log")
 
 
-def _cores(spark: SparkSession) -> int:
-    """Tasks to spread a stream of few large landed files over."""
-    return spark.sparkContext.defaultParallelism
-
-
 def _file(name: str) -> str:
     """File name of a landed table inside the data folder, for streaming reads that
     take the folder and keep only that table's files."""
@@ -81,19 +76,19 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative term occurrences in every landed post."""
-    posts = spread(_posts(spark, data_dir).select("post_id", "text"))
+    posts = _posts(spark, data_dir).select("post_id", "text")
     return count_terms(posts, "text").select("post_id", "pos", "neg")
 
 
 def label_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-list label of every landed post."""
-    posts = spread(_posts(spark, data_dir).select("post_id", "text"))
+    posts = _posts(spark, data_dir).select("post_id", "text")
     return score_sentiment(posts, "text", "lexicon").select("post_id", "sentiment")
 
 
 def score_posts(spark: SparkSession, data_dir: str, scorer: "Scorer | str" = "lexicon") -> DataFrame:
     """Label and confidence of every landed post."""
-    posts = spread(_posts(spark, data_dir).select("post_id", "text"))
+    posts = _posts(spark, data_dir).select("post_id", "text")
     return score_sentiment(posts, "text", scorer).select("post_id", "text", "sentiment", "sentiment_score")
 
 
@@ -110,7 +105,7 @@ def model_score_posts(spark: SparkSession, data_dir: str, scorer: "Scorer | str"
 
 def custom_lexicon_label(spark: SparkSession, data_dir: str, lexicon: str = "care_v2") -> DataFrame:
     """Every landed post labelled with a word list from the term table."""
-    posts = spread(_posts(spark, data_dir).select("post_id", "text"))
+    posts = _posts(spark, data_dir).select("post_id", "text")
     counted = table_lexicon_counts(posts, "text", read_table(spark, data_dir, "lexicon_terms"), lexicon)
     return counted.select(
         "post_id",
@@ -125,7 +120,7 @@ def sql_sentiment_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts cleaned, labelled and scored through SQL functions over a view."""
     names = register_sql_functions(spark, "lexicon")
     view = f"feed_posts_{uuid.uuid4().hex[:8]}"
-    spread(_posts(spark, data_dir)).createOrReplaceTempView(view)
+    _posts(spark, data_dir).createOrReplaceTempView(view)
     return spark.sql(
         f"SELECT post_id, {names['clean']}(text) AS clean, {names['label']}(text) AS sentiment, "
         f"{names['score']}(text) AS sentiment_score FROM {view}"
@@ -236,50 +231,50 @@ def stream_upsert_post_versions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def score_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label of the current version of each post."""
-    return reports.score_latest_posts(spread(_posts(spark, data_dir)))
+    return reports.score_latest_posts(_posts(spark, data_dir))
 
 
 def sentiment_counts_by_channel_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily label counts per feed and channel over current post versions."""
-    return reports.sentiment_counts_by_channel_day(spread(_posts(spark, data_dir)))
+    return reports.sentiment_counts_by_channel_day(_posts(spark, data_dir))
 
 
 def model_label_counts_by_channel(
     spark: SparkSession, data_dir: str, scorer: "Scorer | str" = "model"
 ) -> DataFrame:
     """Daily model label counts per feed and channel over current post versions."""
-    counts = reports.sentiment_counts_by_channel_day(spread(_posts(spark, data_dir)), scorer)
+    counts = reports.sentiment_counts_by_channel_day(_posts(spark, data_dir), scorer)
     return counts.withColumnRenamed("sentiment", "label")
 
 
 def term_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and occurrences per default term over current post versions."""
-    return reports.term_hit_counts(spread(_posts(spark, data_dir)), DEFAULT_LEXICON)
+    return reports.term_hit_counts(_posts(spark, data_dir), DEFAULT_LEXICON)
 
 
 def label_changes_after_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose word-list label changed between their first and latest copy."""
-    return reports.label_changes_after_edit(spread(_posts(spark, data_dir)))
+    return reports.label_changes_after_edit(_posts(spark, data_dir))
 
 
 def lexicon_coverage_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, the share of current posts with text that hit no default term."""
-    return reports.lexicon_coverage_by_lang(spread(_posts(spark, data_dir)), DEFAULT_LEXICON)
+    return reports.lexicon_coverage_by_lang(_posts(spark, data_dir), DEFAULT_LEXICON)
 
 
 def weekly_channel_sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-over-week change of the NEGATIVE share per forum channel."""
-    return reports.weekly_channel_sentiment_shift(spread(_posts(spark, data_dir)))
+    return reports.weekly_channel_sentiment_shift(_posts(spark, data_dir))
 
 
 def subject_negative_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily NEGATIVE share per subject with its trailing seven-day share."""
-    return reports.subject_negative_trend(spread(_log(spark, data_dir)))
+    return reports.subject_negative_trend(_log(spark, data_dir))
 
 
 def most_negative_channels(spark: SparkSession, data_dir: str, k: int = 10, min_posts: int = 50) -> DataFrame:
     """Forum channels with the greatest share of negative current posts."""
-    return reports.most_negative_channels(spread(_posts(spark, data_dir)), k, min_posts)
+    return reports.most_negative_channels(_posts(spark, data_dir), k, min_posts)
 
 
 # --- the message log ------------------------------------------------------------
@@ -320,7 +315,7 @@ def read_message_log_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score_messages(spark: SparkSession, data_dir: str, subject: str = SUBJECT) -> DataFrame:
     """The batch job into a new results table; returns the appended rows."""
     results = fresh_location(spark, "scores")
-    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject, spread_to=_cores(spark))
+    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject)
     return _read_scored(spark, results)
 
 
@@ -329,7 +324,7 @@ def model_score_messages(
 ) -> DataFrame:
     """The batch job with a pretrained model into a new results table."""
     results = fresh_location(spark, "scores")
-    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject, scorer, spread_to=_cores(spark))
+    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject, scorer)
     return _read_scored(spark, results)
 
 
@@ -351,7 +346,7 @@ def batch_score_messages_incremental(spark: SparkSession, data_dir: str, subject
     checkpoint = fresh_location(spark, "checkpoint")
     for _ in range(2):
         incremental_score_job(
-            spark, data_dir, results, checkpoint, subject, file_glob=_file("message_log"), spread_to=_cores(spark)
+            spark, data_dir, results, checkpoint, subject, file_glob=_file("message_log")
         )
     return _read_scored(spark, results)
 
@@ -398,7 +393,6 @@ def stream_score_to_sql_table(
         driver,
         subject,
         file_glob=_file("message_log"),
-        spread_to=_cores(spark),
     ).awaitTermination()
     return read_jdbc(spark, url, table, user, password, driver, pushDownPredicate="false")
 
@@ -422,7 +416,7 @@ def save_scores_sorted(spark: SparkSession, data_dir: str, subject: str = SUBJEC
 
 def hourly_subject_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly label counts per subject, each message once."""
-    return reports.hourly_subject_sentiment(spread(_log(spark, data_dir)))
+    return reports.hourly_subject_sentiment(_log(spark, data_dir))
 
 
 def hourly_subject_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,7 +424,7 @@ def hourly_subject_sentiment_stream(spark: SparkSession, data_dir: str) -> DataF
     path = fresh_location(spark, "hourly-counts")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_hourly_subject_sentiment(
-        spark, data_dir, path, checkpoint, file_glob=_file("message_log"), spread_to=_cores(spark)
+        spark, data_dir, path, checkpoint, file_glob=_file("message_log")
     ).awaitTermination()
     return spark.read.schema(
         "subject string, window_start timestamp, sentiment string, n_messages bigint"
@@ -442,7 +436,7 @@ def stream_score_messages(spark: SparkSession, data_dir: str, subject: str = SUB
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_score_stream(
-        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log"), spread_to=_cores(spark)
+        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log")
     ).awaitTermination()
     return _read_scored(spark, sink)
 
@@ -452,7 +446,7 @@ def stream_score_messages_strict(spark: SparkSession, data_dir: str, subject: st
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     query = streams.start_score_stream_strict(
-        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log"), spread_to=_cores(spark)
+        spark, data_dir, sink, checkpoint, subject, file_glob=_file("message_log")
     )
     query.awaitTermination()
     return _read_scored(spark, sink)
@@ -465,7 +459,7 @@ def model_score_stream(
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_score_stream(
-        spark, data_dir, sink, checkpoint, subject, scorer, file_glob=_file("message_log"), spread_to=_cores(spark)
+        spark, data_dir, sink, checkpoint, subject, scorer, file_glob=_file("message_log")
     ).awaitTermination()
     return _read_scored(spark, sink)
 
@@ -480,7 +474,7 @@ def flatten_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post of every page response, scored with the word list."""
-    flat = pages.flatten_page_responses(spread(read_table(spark, data_dir, "page_responses")))
+    flat = pages.flatten_page_responses(read_table(spark, data_dir, "page_responses"))
     return score_sentiment(flat, "text", "lexicon").select(
         "response_id", "pos", "post_key", "text", "sentiment", "sentiment_score"
     )
@@ -500,7 +494,7 @@ def publish_page_responses(spark: SparkSession, data_dir: str, subject: str = SU
 
 def score_text_batches(spark: SparkSession, data_dir: str, scorer: "Scorer | str" = "lexicon") -> DataFrame:
     """Predictions for every text list, in order."""
-    batches = spread(read_table(spark, data_dir, "text_batches").select("batch_id", "texts"))
+    batches = read_table(spark, data_dir, "text_batches").select("batch_id", "texts")
     return score_text_arrays(batches, "texts", scorer).select("batch_id", "predictions")
 
 
@@ -511,7 +505,7 @@ def model_score_text_batches(spark: SparkSession, data_dir: str, scorer: "Scorer
 
 def label_counts_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily label counts per batch source over every text sent."""
-    return reports.label_counts_by_source_day(spread(read_table(spark, data_dir, "text_batches")))
+    return reports.label_counts_by_source_day(read_table(spark, data_dir, "text_batches"))
 
 
 def lexicon_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,7 +519,7 @@ def lexicon_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable exported lines as sample records; the rest are written to a
     quarantine table."""
-    lines = spread(read_table(spark, data_dir, "review_lines"))
+    lines = read_table(spark, data_dir, "review_lines")
     reviews.quarantine_review_lines(lines).write.mode("append").parquet(fresh_location(spark, "review-quarantine"))
     return reviews.parse_review_lines(lines)
 
@@ -533,7 +527,7 @@ def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported lines that are not one JSON object, written to a quarantine table."""
     path = fresh_location(spark, "review-quarantine")
-    lines = spread(read_table(spark, data_dir, "review_lines"))
+    lines = read_table(spark, data_dir, "review_lines")
     reviews.quarantine_review_lines(lines).write.mode("append").parquet(path)
     return spark.read.schema(
         "line_id bigint, file_name string, line_no bigint, line string, reason string"
@@ -542,7 +536,7 @@ def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable exported review scored with the word list."""
-    parsed = reviews.parse_review_lines(spread(read_table(spark, data_dir, "review_lines")))
+    parsed = reviews.parse_review_lines(read_table(spark, data_dir, "review_lines"))
     return score_sentiment(parsed, "text", "lexicon").select("line_id", "id", "ts", "sentiment", "sentiment_score")
 
 
@@ -564,7 +558,7 @@ def stream_parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reviews_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable reviews written as JSON lines, read back with the sample schema."""
     path = fresh_location(spark, "reviews-jsonl")
-    records = sample_records(reviews.parse_review_lines(spread(read_table(spark, data_dir, "review_lines"))))
+    records = sample_records(reviews.parse_review_lines(read_table(spark, data_dir, "review_lines")))
     write_jsonl(records, path)
     return read_jsonl(spark, path, SAMPLE_RECORD)
 

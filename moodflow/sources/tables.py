@@ -26,8 +26,8 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of the Parquet files of table ``name`` in folder ``path``.
 
-    ``file_glob`` restricts the files taken from the folder (for a folder holding
-    several tables, ``'feed_posts.parquet'``).  New files that land in the folder are
+    ``file_glob`` names the table within the folder (for a folder holding several tables,
+    ``'feed_posts.parquet'``); it may be one file or a folder of part files.  New files that land in the folder are
     picked up by later micro-batches; files already processed are remembered in the
     query's checkpoint, so a restart neither repeats nor skips a file.
     """
@@ -35,7 +35,8 @@ def stream_table(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # A file source takes a single file only through a pattern: its last letter becomes one.
+        path = f"{path}/{file_glob[:-1]}[{file_glob[-1]}]"
     return reader.parquet(path)
 
 
@@ -59,15 +60,3 @@ def stream_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     """Streaming read of one landed table stored as ``<name>.parquet`` in ``data_dir``."""
     return stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields
-    fewer (a small table stored as one row group is read by one task).
-
-    A large input already has far more splits than cores and is returned unchanged,
-    so no shuffle is added where the scan parallelism is sufficient.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
