@@ -6,8 +6,8 @@ introduce seeds also give away identifiers of other shapes (member or case numbe
 Contexts and identifiers form a graph that is scored in turns: identifiers raise the
 contexts they stand in, and contexts raise the identifiers they introduce.
 
-Everything is DataFrame functions.  The contexts learned are few and bounded; the
-documents are only scanned, and what is shuffled are identifiers and counts.
+Everything is DataFrame functions.  While contexts are few, every task holds all of them and
+the documents are only scanned; any larger number is counted and applied by shuffled joins.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ _SPACE = r"[ \t\n\x0B\f\r]+"
 _SPAN = "array<struct<kind: string, start: int, end: int, value: string, context: bigint>>"
 
 #: Different identifiers a context must introduce, the share of its uses that must introduce
-#: one, the most contexts kept (best supported first), and scoring turns.
-SUPPORT, CONFIDENCE, CONTEXTS, TURNS = 4, 0.5, 50_000, 3
+#: one, and scoring turns.
+SUPPORT, CONFIDENCE, TURNS = 4, 0.5, 3
+#: Up to so many contexts are sent to every task; more are joined by shuffles, with the same result.
+HELD = 10_000
 
 
 def _digits(value: Column) -> Column:
@@ -119,6 +121,17 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(where)
 
 
+def _connected(pairs: DataFrame) -> DataFrame:
+    """The contexts that scoring can reach from a seed through shared identifiers; no other can gain confidence."""
+    seeds = pairs.where("seed").select("value")
+    reached = seeds.distinct()
+    for _ in range(TURNS):
+        support = pairs.join(reached, "value", "left_semi").groupBy("context").agg(F.count("*").alias("values"))
+        contexts = _stored(support.where(F.col("values") >= SUPPORT).select("context"), "contexts")
+        reached = pairs.join(contexts, "context", "left_semi").select("value").union(seeds).distinct()
+    return contexts
+
+
 def learn_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
     """The contexts of ``docs`` that mostly introduce personal data, as ``(context, confidence)``.
 
@@ -131,12 +144,13 @@ def learn_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
         F.count("*").alias("n"), F.max(F.col("s.kind") != "context").alias("seed")
     )
     pairs = _stored(pairs, "identifiers")
-    support = pairs.groupBy("context").agg(F.count("*").alias("values")).where(F.col("values") >= SUPPORT)
-    usable = _stored(support.orderBy(F.desc("values"), "context").limit(CONTEXTS).select("context"), "contexts")  # at most CONTEXTS numbers
+    usable = _connected(pairs)
     words = F.split(F.lower("text"), _SPACE)
     twos = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), lambda w, i: F.xxhash64(w, F.col("words")[i + 1]))
     uses = docs.select(F.col(text).alias("text")).select(words.alias("words")).select(F.explode(twos).alias("context"))
-    uses = _stored(uses.join(F.broadcast(usable), "context").groupBy("context").agg(F.count("*").alias("uses")), "uses")
+    if usable.count() <= HELD:
+        uses = uses.join(F.broadcast(usable), "context")
+    uses = _stored(uses.groupBy("context").agg(F.count("*").alias("uses")).join(usable, "context"), "uses")
     graph = _stored(pairs.join(uses, "context"), "graph")
     scored = graph.select("value", F.col("seed").cast("double").alias("score")).groupBy("value").agg(F.max("score").alias("score"))
     for _ in range(TURNS):
@@ -148,6 +162,17 @@ def learn_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
     return contexts
 
 
+def _with_learned(docs: DataFrame, contexts: DataFrame, text: str) -> DataFrame:
+    """``docs`` with ``__learned``: an array that has those of the learned ``contexts`` that the text uses."""
+    if contexts.count() <= HELD:
+        return docs.withColumn("__learned", contexts.select(F.coalesce(F.collect_set("context"), F.array().cast("array<bigint>"))).scalar())
+    # Texts that share a hash get the learned contexts of both, which changes nothing for either.
+    key = F.xxhash64(text).alias("__text")
+    used = docs.select(key, F.explode(_identifiers(F.col(text))["others"]["context"]).alias("context")).where("context is not null").distinct()
+    learned = used.join(contexts.select("context").distinct(), "context").groupBy("__text").agg(F.collect_set("context").alias("__learned"))
+    return docs.select("*", key).join(learned, "__text", "left").drop("__text")
+
+
 def with_personal_data(docs: DataFrame, contexts: DataFrame, text: str = "text", name: str = "personal") -> DataFrame:
     """``docs`` with a column ``name``: the personal data in each text, by start, then kind.
 
@@ -155,7 +180,6 @@ def with_personal_data(docs: DataFrame, contexts: DataFrame, text: str = "text",
     shapes, and ``context`` for identifiers that only one of the learned ``contexts``
     gives away.  NULL and empty texts have none; all rows and columns stay.
     """
-    learned = contexts.select(F.coalesce(F.collect_set("context"), F.array().cast("array<bigint>"))).scalar()
     rank = lambda s: F.array_position(F.lit(list(KINDS)), s["kind"]).cast("int")
     keyed = lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))
     named = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
@@ -164,7 +188,7 @@ def with_personal_data(docs: DataFrame, contexts: DataFrame, text: str = "text",
         others = F.filter(found["others"], lambda s: F.array_contains("__learned", s["context"]))
         return F.transform(F.array_sort(F.transform(F.concat(found["seeds"], others), keyed)), named)
 
-    return docs.withColumn("__learned", learned).withColumn(name, _bound(_identifiers(F.col(text)), accepted)).drop("__learned")
+    return _with_learned(docs, contexts, text).withColumn(name, _bound(_identifiers(F.col(text)), accepted)).drop("__learned")
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from moodflow.llm import personal
 from moodflow.llm.personal import learn_contexts, redacted, with_personal_data
 
 _SHAPES = {
@@ -58,6 +59,19 @@ def test_contexts_give_away_identifiers_of_other_shapes(spark):
     assert found[13] == found[14] == found[15] == found[16] == []
 
 
+def test_any_number_of_contexts_is_used(spark, monkeypatch):
+    texts = [f"Please write. Member contact: user{i}@mail.example.com today" for i in range(6)]
+    texts += [f"{a} contact: user{i}@mail.example.com or {a} number {i}0{k}77" for k, a in enumerate(["guest", "staff", "owner"]) for i in range(9)]
+    texts += ["the member contact: QX-99120-7 called, owner contact: QX-99120-9 too", "the order number QX-99120-8 shipped", None, "", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    few, found = learn_contexts(docs), _found(docs, learn_contexts(docs))
+    assert found[33] == [("context", 20, 30), ("context", 54, 64)]
+    monkeypatch.setattr(personal, "HELD", 1)
+    many = learn_contexts(docs)
+    assert sorted(many.collect()) == sorted(few.collect()) and many.count() == 4
+    assert _found(docs, many) == found and with_personal_data(docs, many).count() == len(texts)
+
+
 def test_redaction_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "é a@b.cd, +1 555 010 9999!"), (2, None), (3, "plain")], "doc_id long, text string")
     learned = learn_contexts(docs)
