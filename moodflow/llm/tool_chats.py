@@ -59,6 +59,11 @@ def _problems(arguments: Column, schema: Column, known: Column) -> Column:
     return found.otherwise(F.array_sort(F.concat(missing, extra, wrong)))
 
 
+def _used(arguments: str) -> Column:
+    """The identifiers of the calls whose results the arguments use."""
+    return F.array_distinct(F.regexp_extract_all(arguments, F.lit(REFERENCE), F.lit(1)))
+
+
 def _stored(frame: DataFrame, name: str) -> DataFrame:
     where = fresh_location(frame.sparkSession, name)
     frame.write.parquet(where)
@@ -71,7 +76,7 @@ def _steps(calls: DataFrame) -> DataFrame:
     ``place`` is the latest turn of the call and of what it uses, ``step`` orders calls of one
     place.  The number of joins follows the longest chain of calls that use each other.
     """
-    uses = calls.select(*_KEY, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("used"))
+    uses = calls.select(*_KEY, F.explode(_used("arguments")).alias("used"))
     ids = calls.select("conv_id", F.col("call_id").alias("used"))
     uses = _stored(uses.join(ids, ["conv_id", "used"], "left_semi"), "uses")
     users = uses.select(*_KEY).distinct()
@@ -132,20 +137,24 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     facts = _stored(steps.join(answered, _KEY, "left").withColumn("known", F.lit(True)), "facts")
     spots = first.select(*_KEY, F.col("turn").alias("first_turn"), F.col("position").alias("first_position"))
     facts = facts.join(spots, _KEY)
+    # A call is known by its place and arguments here, as identifiers can be missing or repeated.
+    calls = calls.withColumn("spot", F.xxhash64("conv_id", F.isnull("conv_id"), "turn", "position", "arguments"))
+    uses = calls.select("spot", "conv_id", F.explode(_used("arguments")).alias("call_id"))
+    broken = uses.join(first.select(*_KEY), _KEY, "left_anti").select("spot").distinct().withColumn("broken", F.lit(True))
 
     schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters")).select("name", F.from_json("parameters", _SCHEMA).alias("schema"), F.lit(True).alias("tool"))
     repeated = (F.col("turn") != F.col("first_turn")) | (F.col("position") != F.col("first_position"))
-    used = F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))
     notes = F.array_compact(
         F.array(
             F.when(F.col("call_id").isNull(), "no identifier"),
             F.when(repeated, "repeated identifier"),
             F.when(F.col("cyclic"), "uses itself"),
+            F.when(F.col("broken"), "unknown call"),
             F.when(F.col("answered").isNull(), "no result"),
         )
     )
     body = F.struct(F.coalesce(canonical_json(F.col("arguments")), F.col("arguments")).alias("arguments"), F.col("call_id").alias("id"), "name")
-    called = calls.join(facts, _KEY, "left").join(schemas, "name", "left").select(
+    called = calls.join(facts, _KEY, "left").join(broken, "spot", "left").join(schemas, "name", "left").select(
         "conv_id", F.when(repeated | F.col("place").isNull(), F.col("turn")).otherwise(F.col("place")).alias("place"),
         F.when(repeated | F.col("step").isNull(), 1).otherwise(F.col("step")).alias("step"), F.lit(1).alias("part"), "turn", "position", "call_id",
         F.to_json(F.struct(F.lit("assistant").alias("role"), body.alias("tool_call")), {"ignoreNullFields": "false"}).alias("message"),

@@ -30,7 +30,7 @@ def test_calls_come_after_what_they_use(spark):
     order = [(r["part"], r["call_id"]) for r in found]
     for first, then in (("c", "b"), ("b", "a")):
         assert order.index((2, first)) < order.index((1, then))
-    assert all(r["problems"] == [] for r in found)
+    assert {(r["part"], r["call_id"]): r["problems"] for r in found if r["problems"]} == {(1, "d"): ["unknown call"]}
     assert json.loads(found[0]["message"])["tool_call"]["name"] == "find"
 
 
@@ -50,6 +50,17 @@ def test_schema_problems_and_canonical_arguments(spark):
     assert json.loads(found["order"]["message"])["tool_call"]["arguments"] == '{"q":{"a":[1,2],"b":1}}'
 
 
+def test_calls_that_use_an_unknown_call_say_so(spark):
+    rows = [
+        _call(1, 0, ("a", '{"q":"x"}'), ("b", '{"q":"$result:a"}'), (None, '{"q":"$result:gone"}')),
+        _call(1, 1, ("b", '{"q":"$result:gone"}'), ("c", '{"q":["$result:a","$result:gone","$result:lost"]}')),
+        _call(2, 0, ("d", '{"q":"$result:a"}')), _call(None, 0, ("e", '{"q":"$result:a"}')),
+    ]
+    found = [r for r in _chat(spark, rows) if r["part"] == 1]
+    marked = sorted((str(r["conv_id"]), r["turn"], str(r["call_id"])) for r in found if "unknown call" in r["problems"])
+    assert len(found) == 7 and marked == [("1", 0, "None"), ("1", 1, "b"), ("1", 1, "c"), ("2", 0, "d"), ("None", 0, "e")]
+
+
 def test_odd_links(spark):
     rows = [
         _call(1, 0, ("x", '{"q":"$result:y"}'), ("y", '{"q":"$result:x"}'), (None, '{"q":"1"}')),
