@@ -11,9 +11,12 @@ from moodflow.llm.neighbours import nearest
 from moodflow.llm.packing import pack_documents
 from moodflow.llm.personal import KINDS as PERSONAL_KINDS
 from moodflow.llm.personal import learn_contexts, with_personal_data
+from moodflow.llm.phrases import collocations
 from moodflow.llm.repeats import remove_repeats
 from moodflow.llm.secrets import KINDS, secret_spans
 from moodflow.llm.similarity import similar_documents
+from moodflow.llm.spelling import spelling_forms, vocabulary
+from moodflow.llm.token_counts import count_tokens
 from moodflow.llm.toxicity import fit_toxicity, toxicity
 from moodflow.sources.tables import table_path
 
@@ -105,3 +108,18 @@ def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is; a seventh of the documents is held out to measure the model."""
     return score_documents(_table(spark, data_dir, "documents"), _held_out(7, 2))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most closely."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word and the form it is a variant of; some words lose a letter first, to have known misspellings."""
+    return spelling_forms(vocabulary(_table(spark, data_dir, "documents"), drop_letter_every=97))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it exceeds a context of 512 tokens."""
+    return count_tokens(_table(spark, data_dir, "documents")).select("doc_id", "n_bytes", "n_tokens", "over_limit")

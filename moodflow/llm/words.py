@@ -45,7 +45,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n-1 of the hash base and of its inverse, modulo 2**64."""
     if len(_powers.get("up", ())) < n:
         size = max(n, _CHUNK + 1)
@@ -122,7 +122,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = False) ->
         last[:-1] = inside[:-1] & (~inside[1:] | first[1:])
         last[-1:] = inside[-1:]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        up, down = _power_tables(len(piece))
+        up, down = power_tables(len(piece))
         total = np.zeros(len(piece) + 1, dtype=np.uint64)
         np.cumsum(letters[piece] * up, out=total[1:])
         hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
@@ -140,7 +140,7 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(words.hashes)
     if n < size:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    up, down = _power_tables(n)
+    up, down = power_tables(n)
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(words.hashes * up, out=total[1:])
     left = np.repeat(words.offsets[1:], words.counts())[: n - size + 1] - np.arange(n - size + 1)
