@@ -80,6 +80,14 @@ def load_lexicon(terms: DataFrame, name: str, max_terms: int = MAX_LEXICON_TERMS
     return _as_lexicon(rows)
 
 
+def load_lexicons(terms: DataFrame) -> dict[str, Lexicon]:
+    """All word lists of a hand-edited term table, by name."""
+    found: dict[str, dict[str, list[str]]] = {}
+    for row in lexicon_word_lists(terms).orderBy("lexicon", "polarity", "term").collect():
+        found.setdefault(row.lexicon, {"positive": [], "negative": []})[row.polarity].append(row.term)
+    return {name: Lexicon(tuple(sides["positive"]), tuple(sides["negative"])) for name, sides in found.items()}
+
+
 def _lexicon_words(terms: DataFrame, name: str) -> DataFrame:
     return (
         normalised_terms(terms)

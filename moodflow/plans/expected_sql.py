@@ -340,3 +340,63 @@ SELECT s.channel, s.week_start, s.n_posts, s.n_negative, s.neg_share, p.neg_shar
        s.neg_share - p.neg_share AS change
 FROM shares s LEFT JOIN shares p ON p.channel = s.channel AND p.week_start = CAST(s.week_start - INTERVAL 7 DAY AS DATE)
 """
+
+_HUMAN_LABELS = f"""
+SELECT post_id, max(label) AS human FROM (
+  SELECT post_id, label, count(*) AS n FROM (
+    SELECT DISTINCT judgement_id, post_id, upper(regexp_replace(label, '^{_WS}+|{_WS}+$', '', 'g')) AS label FROM post_judgements)
+  WHERE label IN ('POSITIVE', 'NEGATIVE', 'NEUTRAL') GROUP BY post_id, label
+  QUALIFY n = max(n) OVER (PARTITION BY post_id))
+GROUP BY post_id HAVING count(*) = 1
+"""
+
+WORD_LIST_AGREEMENT = f"""
+WITH human AS ({_HUMAN_LABELS}),
+     docs AS (SELECT human, lower({_clean('text')}) AS t, post_id FROM ({CURRENT_POST_VERSIONS}) JOIN human USING (post_id)),
+     words AS (SELECT lexicon, polarity, term FROM ({LEXICON_WORD_LISTS})
+               UNION ALL SELECT NULL, polarity, term FROM (VALUES {_TERM_ROWS}) v(term, polarity, k)),
+     lists AS (SELECT DISTINCT lexicon FROM words),
+     hits AS (SELECT lexicon, post_id, human,
+                     sum(CASE polarity WHEN 'positive' THEN 1 ELSE -1 END * ((strlen(t) - strlen(replace(t, term, ''))) // strlen(term))) AS d
+              FROM docs, words GROUP BY ALL),
+     labelled AS (SELECT lexicon, human, CASE sign(d) WHEN 1 THEN 'POSITIVE' WHEN -1 THEN 'NEGATIVE' ELSE 'NEUTRAL' END AS predicted FROM hits),
+     counted AS (
+       SELECT l.lexicon, label, count(*) FILTER (human = label) AS n_human, count(*) FILTER (predicted = label) AS n_predicted,
+              count(*) FILTER (human = label AND predicted = label) AS n_correct,
+              count(*) FILTER (human = predicted) AS n_right, count(human) AS n_all
+       FROM lists l CROSS JOIN (VALUES ('POSITIVE'), ('NEGATIVE'), ('NEUTRAL')) v(label)
+       LEFT JOIN labelled p ON p.lexicon IS NOT DISTINCT FROM l.lexicon GROUP BY ALL)
+SELECT lexicon, label, n_human, n_predicted, n_correct, n_correct / nullif(n_predicted, 0) AS precision,
+       n_correct / nullif(n_human, 0) AS recall, n_right / nullif(n_all, 0) AS accuracy
+FROM counted
+"""
+
+SUGGESTED_TERMS = f"""
+WITH found AS (
+  SELECT unnest(list_distinct(regexp_extract_all(lower({_clean('text')}), '\\p{{L}}+'))) AS word, human
+  FROM ({CURRENT_POST_VERSIONS}) JOIN ({_HUMAN_LABELS}) USING (post_id) WHERE human <> 'NEUTRAL'),
+counted AS (SELECT word, count(*) FILTER (human = 'POSITIVE') AS n_positive, count(*) FILTER (human = 'NEGATIVE') AS n_negative
+            FROM found GROUP BY word HAVING count(*) >= 20)
+SELECT word, CASE WHEN n_positive > n_negative THEN 'positive' ELSE 'negative' END AS polarity, n_positive, n_negative,
+       greatest(n_positive, n_negative) / (n_positive + n_negative) AS share
+FROM counted WHERE share >= 0.7 AND NOT EXISTS (SELECT 1 FROM (VALUES {_TERM_ROWS}) v(term, polarity, k) WHERE contains(word, term))
+"""
+
+_TOYS = "('bunny'), ('bear'), ('dragon'), ('octopus'), ('sloth'), ('fox'), ('pug'), ('owl'), ('lamb'), ('penguin')"
+
+TOY_MENTIONS = f"""
+WITH toys(toy) AS (VALUES {_TOYS}),
+     sentences AS (SELECT post_id, unnest(string_split_regex(lower({_clean('text')}), '[.!?]')) AS s FROM ({CURRENT_POST_VERSIONS})),
+     found AS (SELECT toy, post_id, {_side('s', DEFAULT_POSITIVE)} - {_side('s', DEFAULT_NEGATIVE)} AS d FROM toys, sentences
+               WHERE contains(s, toy) AND regexp_matches(s, '(^|[^\\p{{L}}\\p{{Nd}}])' || toy || '($|[^\\p{{L}}\\p{{Nd}}])'))
+SELECT toy, count(DISTINCT post_id) AS n_posts, count(post_id) AS n_mentions, count(*) FILTER (d > 0) AS n_positive,
+       count(*) FILTER (d < 0) AS n_negative
+FROM toys LEFT JOIN found USING (toy) GROUP BY toy
+"""
+
+FEED_POST_TABLE_ROWS = f"SELECT post_id, coalesce(text, '') AS text, {_label('text')} AS sentiment, 0.0::DOUBLE AS sentiment_score FROM feed_posts"
+
+KEYWORD_MATCHES = f"""
+SELECT term AS keyword, post_id FROM (SELECT DISTINCT term FROM ({LEXICON_WORD_LISTS})) t
+JOIN ({CURRENT_POST_VERSIONS}) p ON contains(lower(text), term)
+"""

@@ -28,7 +28,7 @@ from moodflow.operators.feeds import (
 from moodflow.operators.messages import decode_payloads
 from moodflow.operators.scoring import Scorer, score_sentiment
 from moodflow.sources.schemas import FEED_POSTS, MESSAGE_LOG
-from moodflow.sources.sinks import append_messages, append_table
+from moodflow.sources.sinks import SqlTable, append_messages, append_table
 from moodflow.sources.tables import stream_table
 
 SCORED_COLUMNS = ("text", "sentiment", "sentiment_score")
@@ -52,24 +52,26 @@ def score_messages(
 def batch_score_job(
     spark: SparkSession,
     log_path: str,
-    results_path: str,
-    subject: str = DEFAULT_SUBJECT,
+    results: str | SqlTable,
+    subject: str | None = DEFAULT_SUBJECT,
     scorer: "Scorer | str" = "lexicon",
     schema=MESSAGE_LOG,
     fmt: str = "parquet",
     spread_to: int | None = None,
+    keep: Sequence[str] = ("seq",),
     **options,
 ) -> None:
-    """Reads the log with an explicit schema, keeps one subject, scores the bodies
-    and appends the scored rows to the results table at ``results_path`` (created
-    if missing).  The subject filter reaches the scan as a pushed filter.
+    """Reads the log with an explicit schema, keeps one subject (all when None), scores the
+    bodies and appends the scored rows to ``results``, a folder of Parquet files or a SQL
+    table (created if missing).  The subject filter reaches the scan as a pushed filter.
     ``spread_to`` round-robins the kept rows over that many tasks before scoring,
     for a log stored as a few large files."""
     log = spark.read.format(fmt).schema(schema).options(**options).load(log_path)
-    rows = filter_subject(log, subject)
+    rows = log if subject is None else filter_subject(log, subject)
     if spread_to is not None:
         rows = rows.repartition(spread_to)
-    append_table(score_messages(rows, None, scorer=scorer), results_path)
+    scored = score_messages(rows, None, scorer=scorer, keep=keep)
+    results.append(scored) if isinstance(results, SqlTable) else append_table(scored, results)
 
 
 def incremental_score_job(

@@ -13,15 +13,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.functions.lexicon import DEFAULT_LEXICON, label_of
+from moodflow.functions.lexicon import DEFAULT_LEXICON, label_expr, label_of
 from moodflow.functions.sql import register_sql_functions
-from moodflow.operators import feeds, messages, pages, reports, reviews
+from moodflow.operators import feeds, judgements, mentions, messages, pages, reports, reviews
+from moodflow.operators.classifier import SentimentClassifier, held_out_accuracy, judged_posts
+from moodflow.operators.encodings import recover_message_text as recover_text
+from moodflow.operators.encodings import recovery_accuracy
 from moodflow.operators.lexicons import lexicon_word_lists as word_lists
-from moodflow.operators.lexicons import dropped_lexicon_entries, table_lexicon_counts
+from moodflow.operators.lexicons import dropped_lexicon_entries, load_lexicons, table_lexicon_counts
 from moodflow.operators.scoring import Scorer
 from moodflow.operators.scoring import clean_text as add_clean
 from moodflow.operators.scoring import lexicon_counts as count_terms
 from moodflow.operators.scoring import score_sentiment, score_text_arrays
+from moodflow.operators.search_index import KeywordIndex
 from moodflow.plans.jobs import (
     PostVersionTable,
     batch_score_job,
@@ -31,9 +35,11 @@ from moodflow.plans.jobs import (
     read_published,
     score_messages,
 )
-from moodflow.sources.schemas import SAMPLE_RECORD, SCORED_MESSAGE
+from moodflow.sources.schemas import POST_MESSAGE, SAMPLE_RECORD, SCORED_MESSAGE
 from moodflow.sources.sinks import (
+    SqlTable,
     append_messages,
+    publish_messages,
     read_jdbc,
     read_jsonl,
     sample_records,
@@ -42,7 +48,7 @@ from moodflow.sources.sinks import (
     write_jsonl,
 )
 from moodflow.sources.storage import fresh_location
-from moodflow.sources.tables import read_table, table_path
+from moodflow.sources.tables import read_table, stream_messages, table_path
 from moodflow.streaming import jobs as streams
 
 SUBJECT = feeds.DEFAULT_SUBJECT
@@ -566,3 +572,81 @@ def export_reviews_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_sample_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder written by the export job, read back with the sample schema."""
     return export_reviews_jsonl(spark, data_dir)
+
+
+def recover_message_text(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Every message of the log, read in the encoding it was probably written in.  How well altered
+    bodies are recognised goes to a table of its own at ``report_path``."""
+    recovery_accuracy(_log(spark, data_dir)).write.parquet(report_path or fresh_location(spark, "encoding-accuracy"))
+    return recover_text(_log(spark, data_dir))
+
+
+def keyword_search_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Writes a search index over all landed posts and looks up every term of the word lists in it."""
+    index = KeywordIndex(spark, path or fresh_location(spark, "keyword-index"))
+    index.add(_posts(spark, data_dir), "first")
+    terms = word_lists(read_table(spark, data_dir, "lexicon_terms"))
+    return index.current_matches(terms.select(F.col("term").alias("keyword")))
+
+
+def feeds_to_sql_stream(
+    spark: SparkSession,
+    data_dir: str,
+    fmt: str = "parquet",
+    write_options: dict[str, str] | None = None,
+    read_options: dict[str, str] | None = None,
+    url: str | None = None,
+    table: str = "POST_SCORES",
+    user: str | None = "moodflow",
+    password: str | None = "moodflow",
+    driver: str | None = None,
+) -> DataFrame:
+    """Publishes all landed posts to a log of any format, scores the log as a stream, and appends
+    the scores to a SQL table, whose rows are returned.
+
+    Without a URL the table lies in an embedded database that only this process sees."""
+    url, driver = _database(url, driver)
+    sink = SqlTable(url, table, user, password, driver)
+    log = fresh_location(spark, "post-log")
+    publish_messages(feeds.encode_messages(_posts(spark, data_dir), SUBJECT), log, fmt, **(write_options or {}))
+    stream = stream_messages(spark, log, fmt, POST_MESSAGE, **(read_options or {}))
+    streams.start_score_to_table(stream, sink, fresh_location(spark, "checkpoint")).awaitTermination()
+    return sink.read(spark)
+
+
+# --- human judgements -----------------------------------------------------------
+
+
+def _judgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "post_judgements")
+
+
+def evaluate_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the default word list and each list of the term table agree with human readers."""
+    lists = {None: DEFAULT_LEXICON} | load_lexicons(read_table(spark, data_dir, "lexicon_terms"))
+    return judgements.evaluate_word_lists(_posts(spark, data_dir), _judgements(spark, data_dir), lists)
+
+
+def suggest_lexicon_terms(spark: SparkSession, data_dir: str, min_posts: int = 20, min_share: float = 0.7) -> DataFrame:
+    """Words that readers' judgements tie to one polarity and the default word list misses."""
+    return judgements.suggest_lexicon_terms(_posts(spark, data_dir), _judgements(spark, data_dir), min_posts, min_share)
+
+
+def toy_mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How positively and negatively posts speak of each toy."""
+    return mentions.toy_mention_sentiment(_posts(spark, data_dir))
+
+
+def train_sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None, report_path: str | None = None) -> DataFrame:
+    """Trains a classifier on the judged posts, saves it, and scores every current post with the
+    saved model.  The accuracy on held-out posts goes to a table of its own at ``report_path``."""
+    model_path = model_path or fresh_location(spark, "sentiment-model")
+    posts = judged_posts(_posts(spark, data_dir), _judgements(spark, data_dir))
+    training = posts.where(F.col("human_label").isNotNull() & ~F.col("held_out"))
+    SentimentClassifier.train(training, label="human_label").save(model_path)
+    scored = SentimentClassifier.load(model_path).score(posts.withColumn("lexicon_label", label_expr("text")))
+    where = fresh_location(spark, "classified-posts")
+    scored.select("post_id", "human_label", "held_out", "sentiment", "sentiment_score", "lexicon_label").write.parquet(where)
+    scored = spark.read.parquet(where)
+    held_out_accuracy(scored).write.parquet(report_path or fresh_location(spark, "classifier-accuracy"))
+    return scored.drop("lexicon_label")

@@ -80,6 +80,29 @@ LEXICON_TERMS = _schema(
     ("added_at", TimestampType()),
 )
 
+EDITED_POSTS = _schema(
+    ("post_id", LongType()),
+    ("feed", StringType()),
+    ("channel", StringType()),
+    ("ingested_at", TimestampType()),
+    ("text", StringType()),
+)
+
+POST_JUDGEMENTS = _schema(
+    ("judgement_id", LongType()),
+    ("post_id", LongType()),
+    ("reader", StringType()),
+    ("judged_at", TimestampType()),
+    ("label", StringType()),
+)
+
+# A post published as a message.
+POST_MESSAGE = _schema(
+    ("post_id", LongType()),
+    ("subject", StringType()),
+    ("value", BinaryType()),
+)
+
 # A sample review record as exported to JSON lines.
 SAMPLE_RECORD = _schema(
     ("id", StringType()),
@@ -102,4 +125,6 @@ TABLES = {
     "text_batches": TEXT_BATCHES,
     "review_lines": REVIEW_LINES,
     "lexicon_terms": LEXICON_TERMS,
+    "edited_posts": EDITED_POSTS,
+    "post_judgements": POST_JUDGEMENTS,
 }

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("feed_posts", "message_log", "page_responses", "text_batches", "review_lines", "lexicon_terms")
+TABLES = ("feed_posts", "message_log", "page_responses", "text_batches", "review_lines", "lexicon_terms", "edited_posts", "post_judgements")
 
 
 def _norm(v):

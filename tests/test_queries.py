@@ -62,6 +62,11 @@ CASES = {
     "decode_payloads": (runs.decode_payloads, e.LENIENT_PAYLOAD_TEXT),
     "quarantine_invalid_payloads": (runs.quarantine_invalid_payloads, e.INVALID_PAYLOADS),
     "encode_posts": (runs.encode_posts, e.POST_MESSAGES),
+    "feeds_to_sql_stream": (runs.feeds_to_sql_stream, e.FEED_POST_TABLE_ROWS),
+    "keyword_search_index": (runs.keyword_search_index, e.KEYWORD_MATCHES),
+    "evaluate_word_lists": (runs.evaluate_word_lists, e.WORD_LIST_AGREEMENT),
+    "suggest_lexicon_terms": (runs.suggest_lexicon_terms, e.SUGGESTED_TERMS),
+    "toy_mention_sentiment": (runs.toy_mention_sentiment, e.TOY_MENTIONS),
     "sql_sentiment_functions": (runs.sql_sentiment_functions, e.POST_SQL_FUNCTION_RESULTS),
 }
 
