@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from moodflow.functions.lexicon import DEFAULT_LEXICON, Lexicon, counts_expr, hits_expr, label_expr
 from moodflow.functions.text import clean
+from moodflow.operators.classifier import SentimentClassifier
 from moodflow.operators.model import ModelScorer, default_model_scorer, model_library_available
 
 _TMP = "__moodflow_t"
@@ -27,7 +28,7 @@ class LexiconScorer:
     lexicon: Lexicon = DEFAULT_LEXICON
 
 
-Scorer = LexiconScorer | ModelScorer
+Scorer = LexiconScorer | ModelScorer | SentimentClassifier
 
 
 def resolve_scorer(scorer: "Scorer | str | None" = "lexicon") -> Scorer:
@@ -42,7 +43,7 @@ def resolve_scorer(scorer: "Scorer | str | None" = "lexicon") -> Scorer:
         return default_model_scorer()
     if scorer == "auto":
         return default_model_scorer() if model_library_available() else LexiconScorer()
-    if isinstance(scorer, (LexiconScorer, ModelScorer)):
+    if isinstance(scorer, (LexiconScorer, ModelScorer, SentimentClassifier)):
         return scorer
     if isinstance(scorer, Lexicon):
         return LexiconScorer(scorer)
@@ -109,6 +110,10 @@ def score_sentiment(
     if isinstance(s, LexiconScorer):
         out = df.withColumn(label, label_expr(text_col, s.lexicon))
         return out if score is None else out.withColumn(score, F.lit(0.0))
+    if isinstance(s, SentimentClassifier):
+        confidence = score or "__moodflow_confidence"
+        out = s.score(df, text_col, label, confidence)
+        return out if score is not None else out.drop(confidence)
     pred = "__moodflow_pred"
     out = df.withColumn(pred, s.prediction(clean(text_col)))
     out = out.withColumn(label, F.col(pred + ".label"))
@@ -133,5 +138,16 @@ def prediction_array(texts: Column, scorer: "Scorer | str" = "lexicon") -> Colum
 def score_text_arrays(
     df: DataFrame, array_col: str = "texts", scorer: "Scorer | str" = "lexicon", out: str = "predictions"
 ) -> DataFrame:
-    """Adds ``out``: one prediction per element of ``array_col``, in order."""
-    return df.withColumn(out, prediction_array(F.col(array_col), scorer))
+    """Adds ``out``: one prediction per element of ``array_col``, in order.
+
+    A trained classifier works on rows, so lists are taken apart and put together again by their own
+    content; equal lists are scored once."""
+    if not isinstance(scorer, SentimentClassifier):
+        return df.withColumn(out, prediction_array(F.col(array_col), scorer))
+    lists = df.select(F.col(array_col).alias("__texts")).where(F.size("__texts") > 0).distinct()
+    texts = lists.select("__texts", F.posexplode("__texts").alias("at", "text"))
+    scored = score_sentiment(texts, "text", scorer, "label", "score")
+    entry = F.struct("at", F.struct("label", "score").alias("prediction"))
+    found = scored.groupBy("__texts").agg(F.array_sort(F.collect_list(entry))["prediction"].alias(out))
+    joined = df.join(found, F.col(array_col).eqNullSafe(F.col("__texts")), "left").drop("__texts")
+    return joined.withColumn(out, F.coalesce(out, F.array().cast(found.schema[out].dataType)))

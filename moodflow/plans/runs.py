@@ -104,9 +104,9 @@ def auto_scorer_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_posts(spark, data_dir, "auto")
 
 
-def model_score_posts(spark: SparkSession, data_dir: str, scorer: "Scorer | str" = "model") -> DataFrame:
-    """Every landed post classified by a pretrained model."""
-    return score_posts(spark, data_dir, scorer)
+def model_score_posts(spark: SparkSession, data_dir: str, scorer: "Scorer | str | None" = None) -> DataFrame:
+    """Every landed post classified by a model: the one given, or one trained on the judged posts."""
+    return score_posts(spark, data_dir, scorer or trained_classifier(spark, data_dir))
 
 
 def custom_lexicon_label(spark: SparkSession, data_dir: str, lexicon: str = "care_v2") -> DataFrame:
@@ -246,10 +246,10 @@ def sentiment_counts_by_channel_day(spark: SparkSession, data_dir: str) -> DataF
 
 
 def model_label_counts_by_channel(
-    spark: SparkSession, data_dir: str, scorer: "Scorer | str" = "model"
+    spark: SparkSession, data_dir: str, scorer: "Scorer | str | None" = None
 ) -> DataFrame:
     """Daily model label counts per feed and channel over current post versions."""
-    counts = reports.sentiment_counts_by_channel_day(_posts(spark, data_dir), scorer)
+    counts = reports.sentiment_counts_by_channel_day(_posts(spark, data_dir), scorer or trained_classifier(spark, data_dir))
     return counts.withColumnRenamed("sentiment", "label")
 
 
@@ -326,11 +326,11 @@ def batch_score_messages(spark: SparkSession, data_dir: str, subject: str = SUBJ
 
 
 def model_score_messages(
-    spark: SparkSession, data_dir: str, subject: str = SUBJECT, scorer: "Scorer | str" = "model"
+    spark: SparkSession, data_dir: str, subject: str = SUBJECT, scorer: "Scorer | str | None" = None
 ) -> DataFrame:
-    """The batch job with a pretrained model into a new results table."""
+    """The batch job with a model (by default trained on the judged posts) into a new results table."""
     results = fresh_location(spark, "scores")
-    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject, scorer)
+    batch_score_job(spark, table_path(data_dir, "message_log"), results, subject, scorer or trained_classifier(spark, data_dir))
     return _read_scored(spark, results)
 
 
@@ -459,13 +459,13 @@ def stream_score_messages_strict(spark: SparkSession, data_dir: str, subject: st
 
 
 def model_score_stream(
-    spark: SparkSession, data_dir: str, subject: str = SUBJECT, scorer: "Scorer | str" = "model"
+    spark: SparkSession, data_dir: str, subject: str = SUBJECT, scorer: "Scorer | str | None" = None
 ) -> DataFrame:
-    """The stream job with a pretrained model over what has landed."""
+    """The stream job with a model (by default trained on the judged posts) over what has landed."""
     sink = fresh_location(spark, "scores")
     checkpoint = fresh_location(spark, "checkpoint")
     streams.start_score_stream(
-        spark, data_dir, sink, checkpoint, subject, scorer, file_glob=_file("message_log")
+        spark, data_dir, sink, checkpoint, subject, scorer or trained_classifier(spark, data_dir), file_glob=_file("message_log")
     ).awaitTermination()
     return _read_scored(spark, sink)
 
@@ -504,9 +504,9 @@ def score_text_batches(spark: SparkSession, data_dir: str, scorer: "Scorer | str
     return score_text_arrays(batches, "texts", scorer).select("batch_id", "predictions")
 
 
-def model_score_text_batches(spark: SparkSession, data_dir: str, scorer: "Scorer | str" = "model") -> DataFrame:
+def model_score_text_batches(spark: SparkSession, data_dir: str, scorer: "Scorer | str | None" = None) -> DataFrame:
     """Model predictions for every text list, in order."""
-    return score_text_batches(spark, data_dir, scorer)
+    return score_text_batches(spark, data_dir, scorer or trained_classifier(spark, data_dir))
 
 
 def label_counts_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -637,14 +637,20 @@ def toy_mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.toy_mention_sentiment(_posts(spark, data_dir))
 
 
-def train_sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None, report_path: str | None = None) -> DataFrame:
-    """Trains a classifier on the judged posts, saves it, and scores every current post with the
-    saved model.  The accuracy on held-out posts goes to a table of its own at ``report_path``."""
+def trained_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> SentimentClassifier:
+    """A classifier trained on all judged posts that are not held out, saved and loaded again."""
     model_path = model_path or fresh_location(spark, "sentiment-model")
     posts = judged_posts(_posts(spark, data_dir), _judgements(spark, data_dir))
     training = posts.where(F.col("human_label").isNotNull() & ~F.col("held_out"))
     SentimentClassifier.train(training, label="human_label").save(model_path)
-    scored = SentimentClassifier.load(model_path).score(posts.withColumn("lexicon_label", label_expr("text")))
+    return SentimentClassifier.load(model_path)
+
+
+def train_sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None, report_path: str | None = None) -> DataFrame:
+    """Trains a classifier on the judged posts, saves it, and scores every current post with the
+    saved model.  The accuracy on held-out posts goes to a table of its own at ``report_path``."""
+    posts = judged_posts(_posts(spark, data_dir), _judgements(spark, data_dir))
+    scored = trained_classifier(spark, data_dir, model_path).score(posts.withColumn("lexicon_label", label_expr("text")))
     where = fresh_location(spark, "classified-posts")
     scored.select("post_id", "human_label", "held_out", "sentiment", "sentiment_score", "lexicon_label").write.parquet(where)
     scored = spark.read.parquet(where)

@@ -11,6 +11,7 @@ from moodflow.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from moodflow.operators.classifier import SentimentClassifier, held_out_accuracy
 from moodflow.operators.judgements import evaluate_word_lists, human_labels, suggest_lexicon_terms
 from moodflow.operators.mentions import toy_mention_sentiment
+from moodflow.operators.scoring import score_text_arrays
 from moodflow.plans import runs
 
 DAY = dt.datetime(2026, 3, 1)
@@ -83,3 +84,15 @@ def test_classifier_beats_the_word_list_on_held_out_posts(spark, data_root, scra
     assert report.n_posts >= 1000 and report.model > max(report.word_list, report.most_common_label) + 0.1
     tested = rows.where("held_out AND human_label IS NOT NULL").withColumn("lexicon_label", F.lit("NEUTRAL"))
     assert held_out_accuracy(tested).first().model == pytest.approx(report.model)
+
+
+def test_a_trained_classifier_scores_messages_streams_and_lists(spark, sf0001):
+    model = runs.trained_classifier(spark, sf0001)
+    batch, stream = (job(spark, sf0001, scorer=model) for job in (runs.model_score_messages, runs.model_score_stream))
+    assert sorted(map(tuple, batch.collect()), key=str) == sorted(map(tuple, stream.collect()), key=str) and batch.count() > 0
+    posts = {r.text: r for r in runs.model_score_posts(spark, sf0001, model).collect()}
+    texts = [t for t in posts if t][:3]
+    lists = spark.createDataFrame([(1, texts), (1, texts), (2, []), (3, None), (4, [None, "", texts[0]])], "batch_id long, texts array<string>")
+    found = sorted(map(tuple, score_text_arrays(lists, "texts", model).collect()), key=lambda row: row[0])
+    expected = [(posts[t].sentiment, posts[t].sentiment_score) for t in texts]
+    assert [[tuple(p) for p in row[2]] for row in found] == [expected, expected, [], [], [("NEUTRAL", 0.0)] * 2 + expected[:1]]
