@@ -35,7 +35,7 @@ class SentimentClassifier:
     model: PipelineModel
 
     @staticmethod
-    def train(labelled: DataFrame, text: str = "text", label: str = "label", slots: int = 1 << 18, regularisation: float = 0.03) -> "SentimentClassifier":
+    def train(labelled: DataFrame, text: str = "text", label: str = "label", slots: int = 1 << 16, regularisation: float = 0.03) -> "SentimentClassifier":
         """Learns from texts labelled POSITIVE, NEGATIVE or NEUTRAL.  Other labels, and texts that
         clean to nothing, are left out; if no row remains, that is an error."""
         number = F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col(label)) - 1
@@ -46,7 +46,7 @@ class SentimentClassifier:
         stages = [
             SQLTransformer(statement=f"SELECT *, transform(array({_WORDS}), w -> {_WITH_PAIRS})[0] AS {_TERMS} FROM __THIS__"),
             HashingTF(inputCol=_TERMS, outputCol=_FEATURES, numFeatures=slots, binary=True),
-            LogisticRegression(featuresCol=_FEATURES, labelCol=_CLASS, family="multinomial", regParam=regularisation, maxIter=60, predictionCol="__prediction", probabilityCol="__probability", rawPredictionCol="__raw"),
+            LogisticRegression(featuresCol=_FEATURES, labelCol=_CLASS, family="multinomial", regParam=regularisation, maxIter=25, aggregationDepth=3, predictionCol="__prediction", probabilityCol="__probability", rawPredictionCol="__raw"),
         ]
         return SentimentClassifier(Pipeline(stages=stages).fit(rows))
 

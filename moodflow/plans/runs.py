@@ -637,10 +637,17 @@ def toy_mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.toy_mention_sentiment(_posts(spark, data_dir))
 
 
-def trained_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> SentimentClassifier:
+def _stored_judged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current posts with their human labels, stored because training reads them several times."""
+    where = fresh_location(spark, "judged-posts")
+    judged_posts(_posts(spark, data_dir), _judgements(spark, data_dir)).write.parquet(where)
+    return spark.read.parquet(where)
+
+
+def trained_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None, posts: DataFrame | None = None) -> SentimentClassifier:
     """A classifier trained on all judged posts that are not held out, saved and loaded again."""
     model_path = model_path or fresh_location(spark, "sentiment-model")
-    posts = judged_posts(_posts(spark, data_dir), _judgements(spark, data_dir))
+    posts = posts or _stored_judged_posts(spark, data_dir)
     training = posts.where(F.col("human_label").isNotNull() & ~F.col("held_out"))
     SentimentClassifier.train(training, label="human_label").save(model_path)
     return SentimentClassifier.load(model_path)
@@ -649,8 +656,8 @@ def trained_classifier(spark: SparkSession, data_dir: str, model_path: str | Non
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None, report_path: str | None = None) -> DataFrame:
     """Trains a classifier on the judged posts, saves it, and scores every current post with the
     saved model.  The accuracy on held-out posts goes to a table of its own at ``report_path``."""
-    posts = judged_posts(_posts(spark, data_dir), _judgements(spark, data_dir))
-    scored = trained_classifier(spark, data_dir, model_path).score(posts.withColumn("lexicon_label", label_expr("text")))
+    posts = _stored_judged_posts(spark, data_dir)
+    scored = trained_classifier(spark, data_dir, model_path, posts).score(posts.withColumn("lexicon_label", label_expr("text")))
     where = fresh_location(spark, "classified-posts")
     scored.select("post_id", "human_label", "held_out", "sentiment", "sentiment_score", "lexicon_label").write.parquet(where)
     scored = spark.read.parquet(where)
