@@ -31,6 +31,8 @@ COUNTER_BITS = 20
 FILTER_BITS = 22
 #: Bits of a signature, min-hashes of a set, and characters of text whose prefixes share a range.
 SIGNATURE, MIN_HASHES, RANGE_CHARS = 256, 4, 48_000_000
+#: Bytes of text that a task turns into shingles at a time.
+SLICE = 3_000_000
 _PAIRS_AT_ONCE = 2_000_000
 #: Stands for a missing id, after all others.
 _NO_ID = (1 << 63) - 1
@@ -70,7 +72,7 @@ def _count_shingles(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], SLICE):
                 total += np.bincount(_slot(_shingles(batch["text"][a:b], size)[1]), minlength=len(total)).astype(np.uint32)
         yield pa.record_batch({"counts": pa.array([total.tobytes()], pa.binary())})
 
@@ -102,7 +104,7 @@ def _tags(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _profile(size: int, percent: int, shared: Broadcast):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], SLICE):
                 hashes, offsets = _ordered_sets(batch["text"][a:b], size, shared.value)
                 n = np.diff(offsets)
                 full = n > 0
@@ -243,7 +245,7 @@ def _full_sets(size: int, wanted: Broadcast):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted.value[batch["id"].to_numpy() & ((1 << FILTER_BITS) - 1)]))
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], SLICE):
                 hashes, offsets = _ordered_sets(batch["text"][a:b], size, np.zeros(1 << COUNTER_BITS, np.uint32))
                 rows = [hashes[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])]
                 yield pa.record_batch({"tag": pa.array(_tags(hashes, offsets)), "hashes": pa.array(rows, pa.binary())})
