@@ -27,23 +27,44 @@ def test_word_pairs_are_learned(spark):
     assert docs.limit(3).select(toxicity(F.col("text"), unlabelled).alias("s")).where("s = 0.5").count() == 3
 
 
-def test_recall_against_all_products(spark):
-    draw = np.random.default_rng(2)
-    centres = draw.normal(size=(20, 32))
-    vectors = (centres[draw.integers(0, 20, 3_000)] + 0.4 * draw.normal(size=(3_000, 32))).astype(np.float32)
-    odd = [(5_000, None), (5_020, [0.0] * 32), (5_040, [float("nan")] * 32), (5_060, [None] * 32), (None, [1.0] * 32), (5_080, [1.0])]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + odd
-    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4), "vec_id % 20 = 0", k=20).collect()
-    wide, hits = vectors.astype(float), 0
+def _found(spark, vectors, odd=()):
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + list(odd)
     own = {}
-    for r in found:
+    for r in nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4), "vec_id % 20 = 0", k=20).collect():
         own.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
-    assert set(own) == set(range(0, 3_000, 20))
+    return own
+
+
+def _recall(vectors, own):
+    """The share of the true neighbours found; ranks and scores must be exact."""
+    hits = 0
+    assert set(own) == set(range(0, len(vectors), 20))
     for query, near in own.items():
-        scores = wide @ wide[query]
+        scores = vectors @ vectors[query]
         scores[query] = -np.inf
         near.sort()
         assert [r for r, _, _ in near] == list(range(1, 21))
-        assert np.allclose([s for _, _, s in near], scores[[v for _, v, _ in near]], atol=1e-12)
+        assert np.allclose([s for _, _, s in near], scores[[v for _, v, _ in near]], rtol=1e-12)
         hits += len({v for _, v, _ in near} & set(np.argsort(-scores)[:20].tolist()))
-    assert hits / (20 * len(own)) >= 0.9
+    return hits / (20 * len(own))
+
+
+def test_recall_against_all_products(spark):
+    draw = np.random.default_rng(2)
+    centres = draw.normal(size=(20, 32))
+    vectors = centres[draw.integers(0, 20, 3_000)] + 0.4 * draw.normal(size=(3_000, 32))
+    odd = [(5_000, None), (5_020, [0.0] * 32), (5_040, [float("nan")] * 32), (5_060, [None] * 32), (None, [1.0] * 32), (5_080, [1.0])]
+    assert _recall(vectors, _found(spark, vectors, odd)) >= 0.9
+
+
+def test_recall_with_unequal_lengths(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(4_000, 64)) * np.exp(1.5 * draw.normal(size=(4_000, 1)))
+    assert _recall(vectors, _found(spark, vectors)) >= 0.9
+
+
+def test_small_tables_give_every_other_row(spark):
+    own = _found(spark, np.random.default_rng(4).normal(size=(15, 8)))
+    assert {query: len(near) for query, near in own.items()} == {0: 14}
+    assert all(len(near) == 20 for near in _found(spark, np.random.default_rng(5).normal(size=(25, 8))).values())
+    assert _found(spark, [], [(0, None)]) == {}
