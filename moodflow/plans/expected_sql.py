@@ -244,6 +244,22 @@ SELECT subject, {_utc_hour('published_at')} AS window_start, {_label(_lenient('v
 FROM (SELECT DISTINCT seq, subject, published_at, value FROM message_log) GROUP BY ALL
 """
 
+NEGATIVE_SURGES = f"""
+WITH told AS (SELECT seq, subject, published_at, ({_label(_lenient('value'))} = 'NEGATIVE')::INT AS negative
+              FROM (SELECT DISTINCT seq, subject, published_at, value FROM message_log)),
+     sums AS (SELECT *, count(*) OVER upto AS n, sum(negative) OVER upto AS neg,
+                     count(*) OVER before AS n_before, coalesce(sum(negative) OVER before, 0) AS neg_before
+              FROM told
+              WINDOW upto AS (PARTITION BY subject ORDER BY published_at, seq ROWS UNBOUNDED PRECEDING),
+                     before AS (PARTITION BY subject ORDER BY published_at
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 72 HOURS PRECEDING)),
+     windows AS (SELECT subject, seq, published_at, (n - n_before)::BIGINT AS n_messages, (neg - neg_before)::BIGINT AS n_negative
+                 FROM sums),
+     judged AS (SELECT *, n_negative >= 5 AND n_negative / n_messages >= 0.5 AS surges FROM windows)
+SELECT subject, seq, published_at, n_messages, n_negative FROM judged
+QUALIFY surges AND NOT coalesce(lag(surges) OVER (PARTITION BY subject ORDER BY published_at, seq), false)
+"""
+
 PAGE_POSTS_FLAT = """
 SELECT response_id, page, CAST(i AS INTEGER) AS pos, data[i].id AS post_key, data[i].created_time AS created_time,
        coalesce(data[i].message, '') AS text

@@ -48,8 +48,9 @@ from moodflow.sources.sinks import (
     write_jsonl,
 )
 from moodflow.sources.storage import fresh_location
-from moodflow.sources.tables import read_table, stream_messages, table_path
+from moodflow.sources.tables import read_table, stream_messages, stream_table, table_path
 from moodflow.streaming import jobs as streams
+from moodflow.streaming import surges
 
 SUBJECT = feeds.DEFAULT_SUBJECT
 
@@ -437,6 +438,14 @@ def hourly_subject_sentiment_stream(spark: SparkSession, data_dir: str) -> DataF
     ).parquet(path)
 
 
+def negative_surge_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for subjects on which negative messages surge, found by a stream over the log."""
+    changes = fresh_location(spark, "surge-changes")
+    log = stream_table(spark, data_dir, "message_log", file_glob=_file("message_log"))
+    surges.start_surge_alerts(log, changes, fresh_location(spark, "checkpoint")).awaitTermination()
+    return surges.current_alerts(spark.read.schema(surges.CHANGES).parquet(changes))
+
+
 def stream_score_messages(spark: SparkSession, data_dir: str, subject: str = SUBJECT) -> DataFrame:
     """The stream job over what has landed; returns the sink."""
     sink = fresh_location(spark, "scores")

@@ -15,6 +15,7 @@ CASES = {
     "sentiment_counts_by_channel_day": (runs.sentiment_counts_by_channel_day, e.DAILY_CHANNEL_LABEL_COUNTS),
     "hourly_subject_sentiment": (runs.hourly_subject_sentiment, e.HOURLY_SUBJECT_LABEL_COUNTS),
     "hourly_subject_sentiment_stream": (runs.hourly_subject_sentiment_stream, e.HOURLY_SUBJECT_LABEL_COUNTS),
+    "negative_surge_alerts_stream": (runs.negative_surge_alerts_stream, e.NEGATIVE_SURGES),
     "term_hit_counts": (runs.term_hit_counts, e.DEFAULT_TERM_HITS),
     "most_negative_channels": (runs.most_negative_channels, e.MOST_NEGATIVE_FORUM_CHANNELS),
     "label_changes_after_edit": (runs.label_changes_after_edit, e.LABEL_CHANGES_AFTER_EDIT),
