@@ -6,8 +6,9 @@ introduce seeds also give away identifiers of other shapes (member or case numbe
 Contexts and identifiers form a graph that is scored in turns: identifiers raise the
 contexts they stand in, and contexts raise the identifiers they introduce.
 
-Everything is DataFrame functions.  While contexts are few, every task holds all of them and
-the documents are only scanned; any larger number is counted and applied by shuffled joins.
+Everything is DataFrame functions.  The uses of contexts are counted in one scan behind a bit
+filter.  While learned contexts are few, every task holds all of them and the documents are only
+scanned; any larger number is applied by shuffled joins.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ _SHAPES = {
 }
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_SPACE = r"[ \t\n\x0B\f\r]+"
+# Words end at white space, and after signs that an identifier may follow without any, as in "number:QX-99120".
+_WORD_END = r"[ \t\n\x0B\f\r]+|(?<=[:=#(])(?=[^ \t\n\x0B\f\r])"
+_WORD = r"([^\s:=#(]*[:=#(]|[^\s:=#(]+(?=\s))"
+_LAST_TWO = rf"(?<![^\s:=#(]){_WORD}\s*{_WORD}\s*$"
 _SPAN = "array<struct<kind: string, start: int, end: int, value: string, context: bigint>>"
 
 #: Different identifiers a context must introduce, the share of its uses that must introduce
@@ -39,6 +43,8 @@ _SPAN = "array<struct<kind: string, start: int, end: int, value: string, context
 SUPPORT, CONFIDENCE, TURNS = 4, 0.5, 3
 #: Up to so many contexts are sent to every task; more are joined by shuffles, with the same result.
 HELD = 10_000
+#: Longs of the bit filter that spares the corpus's other word pairs the count of uses.
+FILTER_LONGS = 1 << 17
 
 
 def _digits(value: Column) -> Column:
@@ -67,7 +73,7 @@ def _sound(kind: str, value: Column) -> Column:
 def _before(gap: Column) -> Column:
     """The context that a gap between matches ends in: a hash of its last two words, or NULL."""
     end = F.lower(F.right(gap, F.lit(80)))
-    words = [F.regexp_extract(end, r"(?:^|\s)(\S+)\s+(\S+)\s+$", k) for k in (1, 2)]
+    words = [F.regexp_extract(end, _LAST_TWO, k) for k in (1, 2)]
     return F.when(words[0] != "", F.xxhash64(*words))
 
 
@@ -132,6 +138,17 @@ def _connected(pairs: DataFrame) -> DataFrame:
     return contexts
 
 
+def _maybe_in(contexts: DataFrame) -> Column:
+    """Whether the hash ``context`` may be one of ``contexts``: a bit filter of fixed size that never misses one."""
+    place, bit = F.pmod("context", F.lit(FILTER_LONGS)).cast("int"), F.pmod(F.shiftright("context", 32), F.lit(64)).cast("int")
+    one = F.expr("shiftleft(1L, bit)")
+    bits = contexts.select(place.alias("place"), bit.alias("bit")).select("place", one.alias("bits"))
+    bits = bits.union(contexts.sparkSession.range(FILTER_LONGS).select(F.col("id").cast("int"), F.lit(0).cast("long")))
+    bits = bits.groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    held = bits.select(F.array_sort(F.collect_list(F.struct("place", "bits")))["bits"]).scalar()
+    return F.getbit(F.get(held, place), bit) == 1
+
+
 def learn_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
     """The contexts of ``docs`` that mostly introduce personal data, as ``(context, confidence)``.
 
@@ -145,12 +162,11 @@ def learn_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     pairs = _stored(pairs, "identifiers")
     usable = _connected(pairs)
-    words = F.split(F.lower("text"), _SPACE)
+    words = F.split(F.lower("text"), _WORD_END)
     twos = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), lambda w, i: F.xxhash64(w, F.col("words")[i + 1]))
     uses = docs.select(F.col(text).alias("text")).select(words.alias("words")).select(F.explode(twos).alias("context"))
-    if usable.count() <= HELD:
-        uses = uses.join(F.broadcast(usable), "context")
-    uses = _stored(uses.groupBy("context").agg(F.count("*").alias("uses")).join(usable, "context"), "uses")
+    uses = uses.where(_maybe_in(usable)).groupBy("context").agg(F.count("*").alias("uses"))
+    uses = _stored(uses.join(usable, "context"), "uses")
     graph = _stored(pairs.join(uses, "context"), "graph")
     scored = graph.select("value", F.col("seed").cast("double").alias("score")).groupBy("value").agg(F.max("score").alias("score"))
     for _ in range(TURNS):

@@ -53,9 +53,11 @@ def test_known_shapes_equal_those_of_plain_search(spark):
 def test_contexts_give_away_identifiers_of_other_shapes(spark):
     texts = [f"Please write. Member contact: user{i}@mail.example.com today" for i in range(12)]
     texts += ["the member contact: QX-99120-7 called", "the order number QX-99120-8 shipped", None, ""] + ["nothing to see in the text here 12345"] * 5
+    texts += ["the member contact:QX-99120-7 called", "the order number:QX-99120-8 shipped"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = _found(docs, learn_contexts(docs))
     assert found[12] == [("context", 20, 30)]
+    assert found[21] == [("context", 19, 29)] and found[22] == []
     assert found[13] == found[14] == found[15] == found[16] == []
 
 
