@@ -25,18 +25,20 @@ _NAMES = ("passw", "secret", "token", "api")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 #: Character classes from narrow to wide, and the bits per character from which a window looks random.
-CLASSES = ((re.compile(r"[0-9]+"), 9.9), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.7), (_CANDIDATE, 3.8))
+CLASSES = ((re.compile(r"[0-9]+"), 2.8), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.7), (_CANDIDATE, 3.8))
+# Words of up to 15 letters, also several joined by capitals; a longer run of letters has to pass the entropy test.
+_WORDS = r"(?:[a-z]{1,15}(?:[A-Z][a-z]{2,14})*|(?:[A-Z][a-z]{2,14})+|[A-Z]{1,15}|[0-9]{1,4})"
 #: Not secrets: UUIDs, and names made of words and short numbers.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"[/_=+-]*([A-Za-z]+|[0-9]{1,4})([/_=+-]+([A-Za-z]+|[0-9]{1,4}))*[/_=+-]*",
+    rf"[/_=+-]*{_WORDS}([/_=+-]+{_WORDS})*[/_=+-]*",
 )
 WINDOW = 20
 
 
 def random_spans(text: str, limit: float, window: int = WINDOW) -> list[tuple[int, int]]:
     """Maximal unions of the windows of ``text`` with at least ``limit`` bits per character."""
-    cost = [0.0, 0.0] + [c * float(np.log2(c)) for c in range(2, window + 1)]
+    cost = [0.0, 0.0] + [c * float(np.log2(c)) for c in range(2, window + 2)]
     counts: dict[str, int] = {}
     total, spans = 0.0, []
     for end, char in enumerate(text, 1):
