@@ -69,9 +69,10 @@ def _update(window: int, min_negative: int, min_share: float, forget: bool) -> C
         state.update((messages.tobytes(), alerts.tobytes(), version + 1))
         if forget:
             state.setTimeoutTimestamp((int(stretch) + 1) * window // 1000)
-        changes = pd.DataFrame(np.concatenate([new, gone]))
-        changes.insert(0, "subject", subject)
-        yield changes.assign(version=version + 1, raised=np.arange(len(changes)) < len(new))
+        if len(new) or len(gone):
+            changes = pd.DataFrame(np.concatenate([new, gone]))
+            changes.insert(0, "subject", subject)
+            yield changes.assign(version=version + 1, raised=np.arange(len(changes)) < len(new))
 
     return update
 
