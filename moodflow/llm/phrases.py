@@ -65,6 +65,8 @@ def _suffixes(texts: pa.Array, langs: pa.Array, longest: int = LONGEST) -> tuple
     seeds = split_words(codes.dictionary, np.ones(256, bool))
     seed = np.zeros(len(codes.dictionary), np.uint64)
     seed[seeds.owner()] = seeds.hashes
+    # Mixed once more, a language differs from the word that is its name ("de" in "de").
+    seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
     lang = codes.indices.to_numpy()[words.owner()]
     key = mix(words.hashes ^ seed[lang]) | np.uint64(1)
     stops = np.flatnonzero(_STOP_BYTES[words.data])

@@ -66,6 +66,12 @@ def test_phrases_equal_those_of_plain_counting(spark, monkeypatch, split):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_words_that_are_names_of_languages_count_apart(spark):
+    rows = [(i, text, lang) for i in range(4) for lang in ("de", "en", "es") for text in ("de en es", "en de", f"es {lang} {lang}")]
+    found = collocations(spark.createDataFrame(rows, "doc_id long, text string, lang string"), least=3)
+    assert set(map(tuple, found.collect())) == _expected_phrases(rows, 3, 2000)
+
+
 def _near(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
