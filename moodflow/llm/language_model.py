@@ -9,6 +9,8 @@ score to compare with, come from counts of every word, gathered by hash range on
 Training is truncated back-propagation in numpy over whole documents: consecutive windows
 cover all their words, and the state is carried from window to window, as in scoring.  Every
 task fits a copy of the model on its documents, and the copies are averaged after each turn.
+Every turn reads each document once, whatever the size of the corpus.  Training starts from how
+often each word of the vocabulary occurs, so it has only the influence of context to learn.
 """
 
 from __future__ import annotations
@@ -85,6 +87,12 @@ class RecurrentModel:
         shapes |= {"classes": (HIDDEN + 1, CLASSES), "members": (CLASSES, HIDDEN + 1, MEMBERS)}
         self.weights = {k: draw.normal(0, 0.1, s).astype(np.float32) for k, s in shapes.items()}
 
+    def expect(self, counts: np.ndarray) -> None:
+        """Let words be as likely as their ``counts`` make them, before any context."""
+        n = (counts + 1.0).reshape(CLASSES, MEMBERS)
+        self.weights["classes"][-1] = np.log(n.sum(axis=1) / n.sum())
+        self.weights["members"][:, -1] = np.log(n / n.sum(axis=1, keepdims=True))
+
     def step(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state of each lane, and what its gradient needs."""
         inputs = self.weights["inputs"][words]
@@ -236,14 +244,21 @@ def _windows(documents: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.n
         yield windows, np.array(lanes, int)
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The most frequent words of each batch of documents."""
-    most = CLASSES * MEMBERS * 4
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in each batch of documents."""
     for batch in batches:
         for a, b in slices(batch["text"]):
             words, counts = np.unique(tokens(batch["text"][a:b])[0], return_counts=True)
-            top = np.argsort(-counts, kind="stable")[:most]
-            yield pa.record_batch({"word": words[top].view(np.int64), "n": counts[top]})
+            yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+
+
+def _number_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each vocabulary number occurs in the numbered documents of a task."""
+    total = np.zeros(CLASSES * MEMBERS, np.int64)
+    for batch in batches:
+        for words in batch["words"]:
+            total += np.bincount(np.frombuffer(words.as_buffer(), "<u2"), minlength=len(total))
+    yield pa.record_batch({"number": np.arange(len(total)), "n": total})
 
 
 def _numbered(vocabulary: Vocabulary):
@@ -263,7 +278,7 @@ def fit_language_model(texts: DataFrame, turns: int = TURNS) -> tuple[RecurrentM
     """A model of the column ``text``, trained on every word of every document."""
     spark = texts.sparkSession
     size = CLASSES * MEMBERS - 2
-    counts = texts.select("text").mapInArrow(_frequent, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("word") != int(_END_HASH))
+    counts = texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("word") != int(_END_HASH))
     top = np.array([r[0] for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()], np.int64).view(np.uint64)
     hashes, numbers = np.append(top, _END_HASH), np.append(np.arange(len(top)) + 2, END)
     order = np.argsort(hashes)
@@ -271,6 +286,11 @@ def fit_language_model(texts: DataFrame, turns: int = TURNS) -> tuple[RecurrentM
     where = fresh_location(spark, "word-numbers")
     texts.select("text").mapInArrow(_numbered(vocabulary), "words binary").write.parquet(where)
     documents = spark.read.schema("words binary").parquet(where)
+    numbered = documents.mapInArrow(_number_counts, "number long, n long").groupBy("number").agg(F.sum("n").alias("n")).collect()  # a row for each word of the vocabulary
+    occurring = np.zeros(CLASSES * MEMBERS)
+    for number, n in numbered:
+        occurring[number] = n
+    model.expect(occurring)
 
     def fit(turn: int, weights: dict[str, np.ndarray]):
         def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,11 +298,8 @@ def fit_language_model(texts: DataFrame, turns: int = TURNS) -> tuple[RecurrentM
             if documents:
                 own = RecurrentModel()
                 own.weights = {k: w.copy() for k, w in weights.items()}
-                windows = sum(-(-len(x) // WINDOW) for x in documents)
-                # Few windows are read more often; the average weighs each task by its words.
-                for again in range(max(1, min(8, 20_000 // windows))):
-                    order = np.random.default_rng(turn * 8 + again).permutation(len(documents))
-                    n = own.fit((documents[i] for i in order), RATE / 2**turn)
+                order = np.random.default_rng(turn).permutation(len(documents))
+                n = own.fit((documents[i] for i in order), RATE / 2**turn)  # the average weighs each task by its words
                 out = io.BytesIO()
                 np.savez(out, n=np.float64(n), **{k: w * np.float64(n) for k, w in own.weights.items()})
                 yield pa.record_batch({"weights": pa.array([out.getvalue()], pa.binary())})

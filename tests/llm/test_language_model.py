@@ -8,10 +8,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from moodflow.llm.language_model import BATCH, END, HIDDEN, WINDOW, RecurrentModel, _windows, score_documents
+from moodflow.llm.language_model import BATCH, END, HIDDEN, WINDOW, RecurrentModel, _windows, fit_language_model, score_documents, tokens
 
 
 def _words(text):
@@ -57,6 +58,23 @@ def test_training_carries_state_as_scoring_does():
     assert model.score(words, np.array([0, len(words)]))[0] == pytest.approx(-loss / math.log(10), rel=1e-4)
 
 
+def test_small_tables_are_read_once_a_turn(spark):
+    text = " ".join(random.Random(7).choices(["a", "b", "c", "d"], k=2_000))
+    model, vocabulary = fit_language_model(spark.createDataFrame([(text,)], "text string"), turns=1)
+    words = vocabulary.number(tokens(pa.array([text]))[0])
+    expected = RecurrentModel()
+    expected.expect(np.bincount(words, minlength=1024))
+    expected.fit(iter([words]))
+    for name, weights in expected.weights.items():
+        assert model.weights[name] == pytest.approx(weights, abs=1e-4)
+
+
+def test_vocabulary_counts_words_that_are_rare_in_each_part(spark):
+    rows = [("shared shared " + " ".join(f"part{part}word{i}" for i in range(4_200) for _ in range(3)),) for part in range(3)]
+    _, vocabulary = fit_language_model(spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "text string"), turns=0)
+    assert vocabulary.number(tokens(pa.array(["shared"]))[0][:1]) == 2
+
+
 def test_counts_are_exact_and_word_order_helps(spark):
     draw = random.Random(2)
     follow = {w: draw.sample(range(40), 2) for w in range(40)}
