@@ -28,8 +28,8 @@ from moodflow.sources.storage import fresh_location
 LONGEST = 4
 #: Characters of text whose suffixes share a range, and suffixes from which on a range is split.
 RANGE_CHARS, SPLIT_SUFFIXES = 4_000_000, 3_000_000
-#: Bytes of text whose suffixes are combined at a time.
-SLICE = 8_000_000
+#: Bytes of text whose suffixes are combined, and whose words are counted, at a time.
+SLICE, COUNT_SLICE = 8_000_000, 2_000_000
 #: Characters that end a piece of text; phrases do not cross them.
 STOPS = ".,;:!?\n\x0b\x0c\r"
 
@@ -87,10 +87,10 @@ def _count_words(ranges: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch["text"], SLICE):
+            for a, b in slices(batch["text"], COUNT_SLICE):
                 pairs, (words, key, lang, names) = _suffixes(batch["text"][a:b], batch["lang"][a:b], 2)
                 first, counts = _distinct(key)
-                lower = words.data + np.where((words.data >= 0x41) & (words.data <= 0x5A), 32, 0).astype(np.uint8)
+                lower = words.data + ((words.data >= 0x41) & (words.data <= 0x5A)) * np.uint8(32)
                 text = lower.tobytes()
                 spelled = [text[i:j].decode() for i, j in zip(words.starts[first].tolist(), words.ends[first].tolist())]
                 yield pa.record_batch([names.take(pa.array(lang[first])), pa.array(spelled, pa.string()), key[first].view(np.int64), counts], schema=_COUNTED)
@@ -111,7 +111,7 @@ def _route(ranges: int, parts: dict[int, int]):
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"], SLICE):
-                suffixes, _ = _suffixes(batch["text"][a:b], batch["lang"][a:b])
+                suffixes = _suffixes(batch["text"][a:b], batch["lang"][a:b])[0]
                 chosen, counts = _distinct(_combined(suffixes))
                 suffixes = suffixes[chosen]
                 own = _range_of(suffixes, ranges)
