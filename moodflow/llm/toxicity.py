@@ -21,6 +21,8 @@ from moodflow.llm.words import ALNUM, slices, split_words
 #: Labelled documents that a model is fitted on at most.
 SAMPLE = 20_000
 BITS, FACTORS = 20, 4
+#: Bytes of text that are turned into terms at a time.
+SLICE = 3_000_000
 
 
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +106,11 @@ class FactorizationMachine:
 
 @F.arrow_udf(BinaryType())
 def _term_bytes(texts: pa.Array) -> pa.Array:
-    terms, offsets = text_terms(texts)
-    return pa.array([terms[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
+    found = []
+    for a, b in slices(texts, SLICE):
+        terms, offsets = text_terms(texts[a:b])
+        found += [terms[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])]
+    return pa.array(found, pa.binary())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
@@ -128,7 +133,7 @@ def toxicity(text: Column, model: FactorizationMachine) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [model.predict(*text_terms(texts[a:b])) for a, b in slices(texts)]
+            parts = [model.predict(*text_terms(texts[a:b])) for a, b in slices(texts, SLICE)]
             yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(text)
