@@ -14,7 +14,7 @@ the words that follow; its parts report all they count, and the sums decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ LONGEST = 4
 RANGE_CHARS, SPLIT_SUFFIXES = 4_000_000, 3_000_000
 #: Bytes of text whose suffixes are combined, and whose words are counted, at a time.
 SLICE, COUNT_SLICE = 8_000_000, 2_000_000
+#: Suffixes that are sent on, and that are sorted, at a time.
+SENT_SUFFIXES, SORTED_SUFFIXES = 100_000, 500_000
 #: Characters that end a piece of text; phrases do not cross them.
 STOPS = ".,;:!?\n\x0b\x0c\r"
 
@@ -42,10 +44,10 @@ _PACKED = pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.
 _FOUND = "keys array<long>, n long"
 
 
-def _combined(keys: np.ndarray) -> np.ndarray:
-    """One hash for each row of word keys."""
-    total = np.zeros(len(keys), np.uint64)
-    for column in keys.T:
+def _combined(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """One hash for each row of columns of word keys."""
+    total = np.uint64(0)
+    for column in columns:
         total = mix(total * np.uint64(0x9E3779B97F4A7C15) + column)
     return total
 
@@ -57,9 +59,9 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[edges], np.diff(edges, append=len(keys))
 
 
-def _suffixes(texts: pa.Array, langs: pa.Array, longest: int = LONGEST) -> tuple[np.ndarray, tuple]:
-    """The suffix that each word starts (a key for each word, 0 after the end of the piece), and the
-    words themselves.  A key stands for a word in its language."""
+def _word_keys(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """A key for each word in its language, the number of words from it to the end of its piece (at most
+    ``LONGEST``), and the words themselves."""
     words = split_words(texts, _WORD_BYTES, lower=True)
     codes = langs.dictionary_encode()
     seeds = split_words(codes.dictionary, np.ones(256, bool))
@@ -67,19 +69,23 @@ def _suffixes(texts: pa.Array, langs: pa.Array, longest: int = LONGEST) -> tuple
     seed[seeds.owner()] = seeds.hashes
     # Mixed once more, a language differs from the word that is its name ("de" in "de").
     seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
-    lang = codes.indices.to_numpy()[words.owner()]
+    piece = words.owner()
+    lang = codes.indices.to_numpy()[piece]
     key = mix(words.hashes ^ seed[lang]) | np.uint64(1)
-    stops = np.flatnonzero(_STOP_BYTES[words.data])
-    piece = np.searchsorted(stops, words.starts) + words.owner()
-    n = len(key)
-    suffixes = np.zeros((longest, n), np.uint64)
-    for k in range(min(longest, n)):
-        np.multiply(key[k:], piece[k:] == piece[: n - k], out=suffixes[k, : n - k])
-    return suffixes.T, (words, key, lang, codes.dictionary)
+    piece += np.searchsorted(np.flatnonzero(_STOP_BYTES[words.data]), words.starts)
+    left = np.ones(len(key), np.uint8)
+    for k in range(1, min(LONGEST, len(key))):
+        left[:-k] += piece[k:] == piece[:-k]
+    return key, left, (words, lang, codes.dictionary)
 
 
-def _range_of(suffixes: np.ndarray, ranges: int) -> np.ndarray:
-    return (_combined(suffixes[:, :2]) % np.uint64(ranges)).astype(np.int64)
+def _columns(key: np.ndarray, left: np.ndarray, at: np.ndarray, which: range) -> Iterator[np.ndarray]:
+    """The words ``which`` of the suffixes that start ``at`` some words; 0 after the end of the piece."""
+    return (key.take(at + k, mode="clip") * (left[at] > k) for k in which)
+
+
+def _range_of(key: np.ndarray, left: np.ndarray, at: np.ndarray, ranges: int) -> np.ndarray:
+    return (_combined(_columns(key, left, at, range(2))) % np.uint64(ranges)).astype(np.int64)
 
 
 def _count_words(ranges: int):
@@ -88,13 +94,13 @@ def _count_words(ranges: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"], COUNT_SLICE):
-                pairs, (words, key, lang, names) = _suffixes(batch["text"][a:b], batch["lang"][a:b], 2)
+                key, left, (words, lang, names) = _word_keys(batch["text"][a:b], batch["lang"][a:b])
                 first, counts = _distinct(key)
                 lower = words.data + ((words.data >= 0x41) & (words.data <= 0x5A)) * np.uint8(32)
                 text = lower.tobytes()
                 spelled = [text[i:j].decode() for i, j in zip(words.starts[first].tolist(), words.ends[first].tolist())]
                 yield pa.record_batch([names.take(pa.array(lang[first])), pa.array(spelled, pa.string()), key[first].view(np.int64), counts], schema=_COUNTED)
-                sizes = np.bincount(_range_of(pairs, ranges), minlength=ranges)
+                sizes = np.bincount(_range_of(key, left, np.arange(len(key)), ranges), minlength=ranges)
                 used = np.flatnonzero(sizes)
                 none = pa.nulls(len(used), pa.string())
                 yield pa.record_batch([none, none, used, sizes[used]], schema=_COUNTED)
@@ -108,21 +114,28 @@ def _route(ranges: int, parts: dict[int, int]):
     split[list(parts)] = list(parts.values())
     first = np.cumsum(split) - split
 
+    def pack(texts: pa.Array, langs: pa.Array) -> Iterator[pa.RecordBatch]:
+        key, left = _word_keys(texts, langs)[:2]
+        if not len(key):
+            return
+        # A suffix is known by the word it starts at, and spelled out when its row is made.
+        at, counts = _distinct(_combined(_columns(key, left, np.arange(len(key)), range(LONGEST))))
+        part = _range_of(key, left, at, ranges)
+        part = first[part] + (_combined(_columns(key, left, at, range(2, LONGEST))) % split[part].astype(np.uint64)).astype(np.int64)
+        # In a range, equal leading words lie side by side, which compresses well.
+        order = np.argsort((part.astype(np.uint64) << np.uint64(40)) | (key[at] >> np.uint64(24)))
+        at, counts, part = at[order], counts[order].astype("<u4"), part[order]
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        cuts = np.unique(np.append(np.searchsorted(edges, np.arange(0, len(at), SENT_SUFFIXES)), len(edges) - 1))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            rows = list(zip(edges[a:b], edges[a + 1 : b + 1]))
+            keys = [b"".join(x.tobytes() for x in _columns(key, left, at[i:j], range(LONGEST))) for i, j in rows]
+            yield pa.record_batch([part[edges[a:b]], keys, [counts[i:j].tobytes() for i, j in rows]], schema=_PACKED)
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"], SLICE):
-                suffixes = _suffixes(batch["text"][a:b], batch["lang"][a:b])[0]
-                chosen, counts = _distinct(_combined(suffixes))
-                suffixes = suffixes[chosen]
-                own = _range_of(suffixes, ranges)
-                part = first[own] + (_combined(suffixes[:, 2:]) % split[own].astype(np.uint64)).astype(np.int64)
-                # In a range, equal leading words lie side by side, which compresses well.
-                order = np.argsort((part.astype(np.uint64) << np.uint64(40)) | (suffixes[:, 0] >> np.uint64(24)))
-                edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
-                rows = [order[i:j] for i, j in zip(edges[:-1], edges[1:])]
-                yield pa.record_batch(
-                    [part[order[edges[:-1]]], [suffixes[r].T.tobytes() for r in rows], [counts[r].astype("<u4").tobytes() for r in rows]], schema=_PACKED
-                )
+                yield from pack(batch["text"][a:b], batch["lang"][a:b])
 
     return route
 
@@ -133,9 +146,7 @@ def partition_suffixes(keys: np.ndarray, counts: np.ndarray, least: int) -> list
     ``keys`` holds one suffix a row.  All open partitions take one step together: each picks a
     pivot and falls into the suffixes whose current word is smaller, equal or larger.
     """
-    # Most leading pairs are rare, and a table of hashed pairs shows that for nearly all of them.
-    slots = (_combined(keys[:, :2]) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-    order = np.flatnonzero(np.bincount(slots, counts, 1 << _SLOT_BITS)[slots] >= least)
+    order = np.arange(len(keys))
     sizes, depth = np.array([len(order)] * (len(order) > 0)), np.zeros(1, np.int64)
     found: list[list] = [[] for _ in range(LONGEST + 1)]
     while len(sizes):
@@ -176,17 +187,33 @@ def partition_suffixes(keys: np.ndarray, counts: np.ndarray, least: int) -> list
     return [(np.concatenate([k for k, _ in f]), np.concatenate([n for _, n in f])) for f in found[2:] if f]
 
 
+def _frequent_suffixes(rows: pa.Table, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The suffixes whose leading pair may occur ``least`` times, and their counts, some pairs at a time."""
+    keys = [np.frombuffer(r.as_buffer(), np.uint64).reshape(LONGEST, -1) for r in rows["keys"]]
+    counts = [np.frombuffer(r.as_buffer(), "<u4") for r in rows["counts"]]
+    # Most leading pairs are rare, and a table of hashed pairs shows that for nearly all of them.
+    slots = [(_combined(k[:2]) >> np.uint64(64 - _SLOT_BITS)).astype(np.uint32) for k in keys]
+    total = np.zeros(1 << _SLOT_BITS)
+    for slot, n in zip(slots, counts):
+        total += np.bincount(slot, n, len(total))
+    enough = total >= least
+    groups = sum(int(np.count_nonzero(enough[slot])) for slot in slots) // SORTED_SUFFIXES + 1
+    group = np.where(enough, np.arange(len(total), dtype=np.int32) % groups, -1)
+    for g in range(groups):
+        chosen = [np.flatnonzero(group[slot] == g) for slot in slots]
+        yield np.concatenate([k[:, c].T for k, c in zip(keys, chosen)]), np.concatenate([n[c] for n, c in zip(counts, chosen)]).astype(np.int64)
+
+
 def _sort_range(least: int, split_parts: frozenset[int]):
     def sort(key: tuple, rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(r.as_buffer(), np.uint64).reshape(LONGEST, -1).T for r in rows["keys"]])
-        counts = np.concatenate([np.frombuffer(r.as_buffer(), "<u4") for r in rows["counts"]]).astype(np.int64)
-        tables = []
-        for phrases, n in partition_suffixes(keys, counts, 1 if key[0].as_py() in split_parts else least):
+        enough = 1 if key[0].as_py() in split_parts else least
+        tables = [pa.table({"keys": pa.array([], pa.list_(pa.int64())), "n": pa.array([], pa.int64())})]
+        for phrases, n in (found for some in _frequent_suffixes(rows, enough) for found in partition_suffixes(*some, enough)):
             if phrases.shape[1] == LONGEST:  # never spread over the parts of a range
                 phrases, n = phrases[n >= least], n[n >= least]
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * phrases.shape[1], pa.int32()), pa.array(phrases.ravel().view(np.int64)))
             tables.append(pa.table({"keys": lists, "n": n}))
-        return pa.concat_tables(tables) if tables else pa.table({"keys": pa.array([], pa.list_(pa.int64())), "n": pa.array([], pa.int64())})
+        return pa.concat_tables(tables)
 
     return sort
 
