@@ -25,15 +25,16 @@ from moodflow.llm.components import components
 from moodflow.llm.words import SPACED, list_offsets, mix, slices, split_words, window_hashes
 from moodflow.sources.storage import fresh_location
 
-#: Counters of the frequency sketch that orders shingles, as a power of two.
-COUNTER_BITS = 20
+#: Counters of the frequency sketch that orders shingles, as a power of two, and those added up together.
+COUNTER_BITS, COUNTERS_TOGETHER = 20, 1024
 #: Remainders of ids told apart when full sets are fetched, as a power of two.
 FILTER_BITS = 22
 #: Bits of a signature, min-hashes of a set, and characters of text whose prefixes share a range.
 SIGNATURE, MIN_HASHES, RANGE_CHARS = 256, 4, 48_000_000
 #: Bytes of text that a task turns into shingles at a time.
 SLICE = 3_000_000
-_PAIRS_AT_ONCE = 2_000_000
+#: Pairs, and entries of a hash range, that are compared at a time.
+_PAIRS_AT_ONCE, _ENTRIES_AT_ONCE = 500_000, 250_000
 #: Stands for a missing id, after all others.
 _NO_ID = (1 << 63) - 1
 
@@ -74,15 +75,26 @@ def _count_shingles(size: int):
         for batch in batches:
             for a, b in slices(batch["text"], SLICE):
                 total += np.bincount(_slot(_shingles(batch["text"][a:b], size)[1]), minlength=len(total)).astype(np.uint32)
-        yield pa.record_batch({"counts": pa.array([total.tobytes()], pa.binary())})
+        parts = total.reshape(-1, COUNTERS_TOGETHER)
+        yield pa.record_batch({"part": np.arange(len(parts)), "counts": pa.array([x.tobytes() for x in parts], pa.binary())})
 
     return count
 
 
+def _add_counters(key: tuple, rows: pa.Table) -> pa.Table:
+    total = np.zeros(COUNTERS_TOGETHER, np.uint32)
+    for counts in rows["counts"]:
+        total += np.frombuffer(counts.as_buffer(), np.uint32)
+    return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "counts": pa.array([total.tobytes()], pa.binary())})
+
+
 def frequency_sketch(texts: DataFrame, size: int) -> np.ndarray:
     """How often the shingles of each hash slot occur in the corpus; its size is fixed."""
-    partial = texts.mapInArrow(_count_shingles(size), "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint32))
-    return partial.treeReduce(np.add, depth=3) if partial.getNumPartitions() else np.zeros(1 << COUNTER_BITS, np.uint32)
+    counted = texts.mapInArrow(_count_shingles(size), "part long, counts binary")
+    total = np.zeros(1 << COUNTER_BITS, np.uint32).reshape(-1, COUNTERS_TOGETHER)
+    for part, counts in counted.groupBy("part").applyInArrow(_add_counters, "part long, counts binary").collect():
+        total[part] = np.frombuffer(counts, np.uint32)
+    return total.ravel()
 
 
 def _ordered_sets(texts: pa.Array, size: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,6 +188,31 @@ def _ranges(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.
         a = b
 
 
+def _together(token: np.ndarray) -> Iterator[np.ndarray]:
+    """The entries of some tokens after the other, all of a token at once."""
+    order = np.argsort(token)
+    token = token[order]
+    edges = np.unique(np.searchsorted(token, token[::_ENTRIES_AT_ONCE]))
+    for a, b in zip(edges, np.append(edges[1:], len(token))):
+        yield order[a:b]
+
+
+def _meeting(token: np.ndarray, own: np.ndarray, early: np.ndarray, component: np.ndarray, n: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Pairs of groups (the smaller one times their number, plus the larger one) that share a token."""
+    order = np.lexsort((own, component[own], token))
+    token, own, early = token[order], own[order], early[order]
+    new = np.ones(len(own), bool)
+    new[1:] = (token[1:] != token[:-1]) | (own[1:] != own[:-1])
+    token, own, early = token[new], own[new], early[new]
+    last = np.append(np.flatnonzero((token[1:] != token[:-1]) | (component[own[1:]] != component[own[:-1]])), len(own) - 1) + 1
+    low = last[np.searchsorted(last, np.arange(len(own)), side="right")]
+    for i, j in _ranges(low, np.searchsorted(token, token, side="right")):
+        x, y = n[own[i]], n[own[j]]
+        near = (100 * np.minimum(x, y) >= percent * np.maximum(x, y)) & (early[i] | (x > y)) & (early[j] | (y > x))
+        a, b = own[i[near]], own[j[near]]
+        yield np.unique(np.minimum(a, b) * len(n) + np.maximum(a, b))
+
+
 def similar_candidates(sets: np.ndarray, entries: np.ndarray, percent: int) -> np.ndarray:
     """Pairs of sets that share a prefix shingle and may be similar, but are not connected yet."""
     _, group, size = np.unique(sets["group"], return_inverse=True, return_counts=True)
@@ -185,22 +222,12 @@ def similar_candidates(sets: np.ndarray, entries: np.ndarray, percent: int) -> n
     mixed[group[sets["component"] != sets["component"][head[group]]]] = True
     _, component = np.unique(sets["component"][head], return_inverse=True)
     component = np.where(mixed, len(size) + np.arange(len(size)), component)
-    own = group[entries["set"]]
-    order = np.lexsort((own, component[own], entries["token"]))
-    token, own, early = entries["token"][order], own[order], entries["early"][order]
-    new = np.ones(len(own), bool)
-    new[1:] = (token[1:] != token[:-1]) | (own[1:] != own[:-1])
-    token, own, early = token[new], own[new], early[new]
-    last = np.append(np.flatnonzero((token[1:] != token[:-1]) | (component[own[1:]] != component[own[:-1]])), len(own) - 1) + 1
-    low = last[np.searchsorted(last, np.arange(len(own)), side="right")]
-    high = np.searchsorted(token, token, side="right")
     n = sets["n"][head].astype(np.int64)
-    pairs = [np.stack([np.flatnonzero(mixed)] * 2, axis=1)]
-    for i, j in _ranges(low, high):
-        x, y = n[own[i]], n[own[j]]
-        near = (100 * np.minimum(x, y) >= percent * np.maximum(x, y)) & (early[i] | (x > y)) & (early[j] | (y > x))
-        pairs.append(np.unique(np.sort(np.stack([own[i[near]], own[j[near]]], axis=1), axis=1), axis=0))
-    pairs = np.unique(np.concatenate(pairs), axis=0)
+    pairs = [np.flatnonzero(mixed) * (len(size) + 1)]
+    for some in _together(entries["token"]):
+        held = entries[some]
+        pairs += _meeting(held["token"], group[held["set"]], held["early"], component, n, percent)
+    pairs = np.stack(np.divmod(np.unique(np.concatenate(pairs)), max(1, len(size))), axis=1)
     left, right = pairs[:, 0], pairs[:, 1]
     found = []
     for p, a in _ranges(starts[left], starts[left + 1]):
@@ -216,14 +243,12 @@ def similar_candidates(sets: np.ndarray, entries: np.ndarray, percent: int) -> n
 
 def _pair(percent: int):
     def pair(key: tuple, rows: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x, _SET) for x in rows["sets"].to_pylist()]
-        entries = [np.frombuffer(x, _ENTRY).copy() for x in rows["entries"].to_pylist()]
-        before = 0
-        for own, held in zip(sets, entries):
-            held["set"] += before
-            before += len(own)
-        tags = np.concatenate(sets)
-        pairs = tags["tag"][similar_candidates(tags, np.concatenate(entries), percent)]
+        sets = [np.frombuffer(x.as_buffer(), _SET) for x in rows["sets"]]
+        parts = [np.frombuffer(x.as_buffer(), _ENTRY) for x in rows["entries"]]
+        before, entries = np.cumsum([0, *map(len, sets[:-1])]), np.concatenate(parts)
+        entries["set"] += np.repeat(before, [len(x) for x in parts]).astype(np.int32)
+        sets = np.concatenate(sets)
+        pairs = sets["tag"][similar_candidates(sets, entries, percent)]
         return pa.table({"a": pairs.min(axis=1, initial=2**63 - 1), "b": pairs.max(axis=1, initial=-(2**63))})
 
     return pair

@@ -7,8 +7,10 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from moodflow.llm.phrases import _route
+from moodflow.llm.similarity import _ENTRY, _SET, COUNTER_BITS, _shingles, _slot, frequency_sketch, similar_candidates
 
 
 @pytest.fixture
@@ -25,3 +27,21 @@ def test_suffixes_are_sent_in_small_batches(peak):
     assert sum(n for _, n in sent) == words.size
     assert max(size for size, _ in sent) < 8_000_000
     assert peak() < 110_000_000
+
+
+def test_prefixes_are_compared_in_parts(peak):
+    draw, n = np.random.default_rng(2), 20_000
+    sets, entries = np.zeros(n, _SET), np.zeros(100 * n, _ENTRY)
+    sets["tag"] = sets["component"] = sets["group"] = np.arange(n)
+    sets["n"] = 600
+    entries["token"], entries["set"], entries["early"] = draw.integers(0, 1 << 60, len(entries)), np.repeat(np.arange(n), 100), True
+    entries["token"][100:200] = entries["token"][:100]
+    assert np.sort(similar_candidates(sets, entries, 80)).tolist() == [[0, 1]]
+    assert peak() < 100_000_000
+
+
+def test_frequency_sketch_counts_every_shingle(spark):
+    texts = [f"a b c d{i % 7} e f" for i in range(50)] + [None, "", "one"]
+    found = frequency_sketch(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), 4)
+    assert found.tolist() == np.bincount(_slot(_shingles(pa.array(texts), 4)[1]), minlength=1 << COUNTER_BITS).tolist()
+    assert frequency_sketch(spark.range(0).select(F.lit("a").alias("text")), 4).sum() == 0
