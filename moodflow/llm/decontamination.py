@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from moodflow.llm.words import ALNUM, Words, list_offsets, slices, split_words
 
 BLOCK_CHARS = 16_000_000
+#: Bytes of training text in a shard.
+SHARD = 3_000_000
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _MATCH = pa.struct([("item_id", pa.string()), ("length", pa.int32()), ("doc_start", pa.int32()), ("item_start", pa.int32())])
@@ -189,7 +191,8 @@ def _annotator(shared: Broadcast):
     @F.arrow_udf(RESULT)
     def annotate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, before in batches:
-            yield _annotate(shared.value, texts, before)
+            parts = [_annotate(shared.value, texts[a:b], before[a:b]) for a, b in slices(texts, SHARD)]
+            yield pa.concat_arrays(parts) if parts else _annotate(shared.value, texts, before)
 
     return annotate
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from moodflow.llm.decontamination import Benchmark, _annotator
 from moodflow.llm.phrases import _route
 from moodflow.llm.similarity import _ENTRY, _SET, COUNTER_BITS, _shingles, _slot, frequency_sketch, similar_candidates
 
@@ -45,3 +47,18 @@ def test_frequency_sketch_counts_every_shingle(spark):
     found = frequency_sketch(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), 4)
     assert found.tolist() == np.bincount(_slot(_shingles(pa.array(texts), 4)[1]), minlength=1 << COUNTER_BITS).tolist()
     assert frequency_sketch(spark.range(0).select(F.lit("a").alias("text")), 4).sum() == 0
+
+
+def test_benchmark_passages_are_sought_in_small_shards(spark, peak):
+    item = " ".join(f"item{i}" for i in range(12))
+    texts = pa.array([f"{'some words of a text ' * 100}{item if i % 1000 == 7 else ''}" for i in range(10_000)])
+    shared = SimpleNamespace(value=Benchmark(["a"], [item], 10))
+    before = pa.nulls(len(texts), pa.struct([("hits", pa.null())]))
+    (found,) = _annotator(shared).func(iter([(texts, before)]))
+    assert [i for i, x in enumerate(found.field("matches").to_pylist()) if x] == list(range(7, 10_000, 1000))
+    assert peak() < 150_000_000
+    # Another block of the benchmark adds to what the first has found.
+    other = SimpleNamespace(value=Benchmark(["b"], ["item0 item1 item2"], 10))
+    (both,) = _annotator(other).func(iter([(texts, found)]))
+    assert both.field("hits").equals(found.field("hits"))
+    assert [[m["item_id"] for m in x] for x in both.field("matches").to_pylist() if x] == [["a", "b"]] * 10
