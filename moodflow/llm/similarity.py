@@ -32,9 +32,9 @@ FILTER_BITS = 22
 #: Bits of a signature, min-hashes of a set, and characters of text whose prefixes share a range.
 SIGNATURE, MIN_HASHES, RANGE_CHARS = 256, 4, 48_000_000
 #: Bytes of text that a task turns into shingles at a time.
-SLICE = 3_000_000
-#: Pairs, and entries of a hash range, that are compared at a time.
-_PAIRS_AT_ONCE, _ENTRIES_AT_ONCE = 500_000, 250_000
+SLICE = 1_000_000
+#: Pairs, and entries of a hash range, that are compared at a time, and classes that are packed together.
+_PAIRS_AT_ONCE, _ENTRIES_AT_ONCE, _CLASSES_AT_ONCE = 500_000, 250_000, 4_000
 #: Stands for a missing id, after all others.
 _NO_ID = (1 << 63) - 1
 
@@ -65,6 +65,22 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
 
 
+def _packed(rows: np.ndarray) -> bytes:
+    """The first byte of every row, then the second, and so on: like bytes lie together and compress."""
+    return np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of all packed arrays of a column, and how many each array has."""
+    many = np.array([len(x.as_buffer()) // kind.itemsize for x in column], np.int64)
+    rows, a = np.empty(many.sum(), kind), 0
+    into = rows.view(np.uint8).reshape(-1, kind.itemsize)
+    for x, n in zip(column, many):
+        into[a : a + n] = np.frombuffer(x.as_buffer(), np.uint8).reshape(kind.itemsize, n).T
+        a += n
+    return rows, many
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
@@ -76,15 +92,14 @@ def _count_shingles(size: int):
             for a, b in slices(batch["text"], SLICE):
                 total += np.bincount(_slot(_shingles(batch["text"][a:b], size)[1]), minlength=len(total)).astype(np.uint32)
         parts = total.reshape(-1, COUNTERS_TOGETHER)
-        yield pa.record_batch({"part": np.arange(len(parts)), "counts": pa.array([x.tobytes() for x in parts], pa.binary())})
+        yield pa.record_batch({"part": np.arange(len(parts)), "counts": pa.array([_packed(x) for x in parts], pa.binary())})
 
     return count
 
 
 def _add_counters(key: tuple, rows: pa.Table) -> pa.Table:
-    total = np.zeros(COUNTERS_TOGETHER, np.uint32)
-    for counts in rows["counts"]:
-        total += np.frombuffer(counts.as_buffer(), np.uint32)
+    counts, _ = _unpacked(rows["counts"], np.dtype(np.uint32))
+    total = counts.reshape(-1, COUNTERS_TOGETHER).sum(axis=0, dtype=np.uint32)
     return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "counts": pa.array([total.tobytes()], pa.binary())})
 
 
@@ -149,7 +164,7 @@ def _deal(bits: int, percent: int):
     """Packs the prefix shingles of a batch of classes by hash range."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(a, _CLASSES_AT_ONCE) for batch in batches for a in range(0, batch.num_rows, _CLASSES_AT_ONCE)):
             sets = np.zeros(batch.num_rows, _SET)
             for name in ("tag", "component", "n"):
                 sets[name] = batch[name].to_numpy()
@@ -164,6 +179,7 @@ def _deal(bits: int, percent: int):
             # The smaller set of a similar pair meets the larger one in a shorter prefix.
             short = sets["n"] - -(-2 * percent * sets["n"].astype(np.int64) // (100 + percent)) + 1
             entries["early"] = np.arange(len(entries)) - offsets[entries["set"]] < short[entries["set"]]
+            sets["component"] ^= sets["tag"]  # 0 for a class that is not connected yet
             where = (entries["token"] >> np.uint64(64 - bits)).astype(np.int64)
             order = np.argsort(where, kind="stable")
             edges = np.searchsorted(where[order], np.arange((1 << bits) + 1))
@@ -171,7 +187,8 @@ def _deal(bits: int, percent: int):
             for r in np.flatnonzero(np.diff(edges)):
                 own = entries[order[edges[r] : edges[r + 1]]]
                 used, own["set"] = np.unique(own["set"], return_inverse=True)
-                rows.append({"hash_range": int(r), "sets": sets[used].tobytes(), "entries": own.tobytes()})
+                own["set"] = np.diff(own["set"], prepend=0)
+                rows.append({"hash_range": int(r), "sets": _packed(sets[used]), "entries": _packed(own)})
             yield pa.RecordBatch.from_pylist(rows, schema=_RANGE)
 
     return deal
@@ -243,11 +260,11 @@ def similar_candidates(sets: np.ndarray, entries: np.ndarray, percent: int) -> n
 
 def _pair(percent: int):
     def pair(key: tuple, rows: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x.as_buffer(), _SET) for x in rows["sets"]]
-        parts = [np.frombuffer(x.as_buffer(), _ENTRY) for x in rows["entries"]]
-        before, entries = np.cumsum([0, *map(len, sets[:-1])]), np.concatenate(parts)
-        entries["set"] += np.repeat(before, [len(x) for x in parts]).astype(np.int32)
-        sets = np.concatenate(sets)
+        (sets, many), (entries, lengths) = _unpacked(rows["sets"], _SET), _unpacked(rows["entries"], _ENTRY)
+        sets["component"] ^= sets["tag"]
+        # Steps from entry to entry; the last set of a batch lies one before the first of the next.
+        entries["set"][np.cumsum(lengths)[:-1]] += 1
+        entries["set"] = np.cumsum(entries["set"])
         pairs = sets["tag"][similar_candidates(sets, entries, percent)]
         return pa.table({"a": pairs.min(axis=1, initial=2**63 - 1), "b": pairs.max(axis=1, initial=-(2**63))})
 
@@ -264,15 +281,33 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return np.unpackbits(held.view(np.uint8), bitorder="little").view(bool)
 
 
+def _set_bytes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes in fewer bytes: their first bytes as steps in a row of bits, then the other seven of each."""
+    steps = np.zeros(len(hashes) + 256, np.uint8)
+    steps[(hashes >> np.uint64(56)).astype(np.int64) + np.arange(len(hashes))] = 1
+    return np.packbits(steps).tobytes() + (hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]).tobytes()
+
+
+def _set_hashes(data: pa.Buffer) -> np.ndarray:
+    """The hashes that ``_set_bytes`` has packed."""
+    raw = np.frombuffer(data, np.uint8)
+    n = 8 * (len(raw) - 32) // 57  # 32 bytes, and 7 bytes and a bit for each hash
+    steps, rest = np.split(raw, [len(raw) - 7 * n])
+    found = np.empty((n, 8), np.uint8)
+    found[:, :7], found[:, 7] = rest.reshape(n, 7), np.flatnonzero(np.unpackbits(steps)) - np.arange(n)
+    return found.view("<u8").ravel()
+
+
 def _full_sets(size: int, wanted: Broadcast):
     """The sorted shingle hashes of each text whose id may be wanted."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(wanted.value[batch["id"].to_numpy() & ((1 << FILTER_BITS) - 1)]))
+            held = wanted.value[batch["id"].to_numpy() & ((1 << FILTER_BITS) - 1)]
             for a, b in slices(batch["text"], SLICE):
-                hashes, offsets = _ordered_sets(batch["text"][a:b], size, np.zeros(1 << COUNTER_BITS, np.uint32))
-                rows = [hashes[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])]
+                texts = batch["text"][a:b].filter(pa.array(held[a:b]))
+                hashes, offsets = _ordered_sets(texts, size, np.zeros(1 << COUNTER_BITS, np.uint32))
+                rows = [_set_bytes(hashes[i:j]) for i, j in zip(offsets[:-1], offsets[1:])]
                 yield pa.record_batch({"tag": pa.array(_tags(hashes, offsets)), "hashes": pa.array(rows, pa.binary())})
 
     return full
@@ -283,7 +318,7 @@ def _verified(percent: int):
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            a, b = _set_hashes(a.as_buffer()), _set_hashes(b.as_buffer())
             common = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
             found.append(100 * common >= percent * (len(a) + len(b) - common))
         return pa.array(found, pa.bool_())

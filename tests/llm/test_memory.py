@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodflow.llm.decontamination import Benchmark, _annotator
 from moodflow.llm.phrases import _route
-from moodflow.llm.similarity import _ENTRY, _SET, COUNTER_BITS, _shingles, _slot, frequency_sketch, similar_candidates
+from moodflow.llm.similarity import _ENTRY, _SET, COUNTER_BITS, SIGNATURE, _deal, _set_bytes, _set_hashes, _shingles, _slot, frequency_sketch, similar_candidates
 
 
 @pytest.fixture
@@ -62,3 +62,22 @@ def test_benchmark_passages_are_sought_in_small_shards(spark, peak):
     (both,) = _annotator(other).func(iter([(texts, found)]))
     assert both.field("hits").equals(found.field("hits"))
     assert [[m["item_id"] for m in x] for x in both.field("matches").to_pylist() if x] == [["a", "b"]] * 10
+
+
+def test_prefixes_are_sent_compactly():
+    draw, n, length = np.random.default_rng(4), 2_000, 64
+    tags = draw.integers(0, 1 << 62, n)
+    rows = {"tag": tags, "component": tags, "n": np.full(n, 400, np.int32)}
+    rows |= {name: pa.array([draw.bytes(size) for _ in range(n)], pa.binary()) for name, size in (("signature", SIGNATURE // 8), ("prefix", 8 * length))}
+    (sent,) = _deal(4, 85)(iter([pa.record_batch(rows)]))
+    size = sum(len(pa.compress(x.as_buffer(), codec="lz4")) for name in ("sets", "entries") for x in sent[name])
+    assert size < n * (length * 10 + 16 * 52)
+
+
+def test_full_sets_are_sent_in_fewer_bytes():
+    draw = np.random.default_rng(5)
+    for n in (0, 1, 7, 8, 9, 400, 3_000):
+        hashes = np.unique(np.append(draw.integers(0, 1 << 64, n, np.uint64), np.array([0, (1 << 64) - 1], np.uint64)[:n]))
+        packed = _set_bytes(hashes)
+        assert _set_hashes(pa.py_buffer(packed)).tolist() == hashes.tolist()
+        assert len(packed) <= 33 + 7.125 * len(hashes)
