@@ -36,6 +36,8 @@ from moodflow.sources.storage import fresh_location
 CLASSES, MEMBERS, HIDDEN = 32, 32, 24
 #: Steps of a training window, and of a scoring window.
 WINDOW, STRETCH = 24, 64
+#: Words whose probabilities are worked out at once, to stay in a core's cache.
+PART = 4096
 #: Turns of training, windows of a step, and the step size.
 TURNS, BATCH, RATE = 4, 64, 0.02
 #: Characters of text whose words share a hash range.
@@ -66,16 +68,13 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, offsets
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 def _softmax(x: np.ndarray) -> np.ndarray:
-    # Short rows: their maximum is faster by column, and their sum as a product.
-    e = x - np.ascontiguousarray(x.T).max(axis=0)[:, None]
-    np.exp(e, out=e)
-    e /= (e @ np.ones(e.shape[1], e.dtype))[:, None]
-    return e
+    """Probabilities along each row, in place."""
+    if max(x.max(initial=0), -x.min(initial=0)) > 60:  # smaller values need no shift to stay in range
+        x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
+    return x
 
 
 class RecurrentModel:
@@ -86,6 +85,15 @@ class RecurrentModel:
         shapes = {"inputs": (size, 3 * HIDDEN), "gates": (HIDDEN, 2 * HIDDEN), "state": (HIDDEN, HIDDEN)}
         shapes |= {"classes": (HIDDEN + 1, CLASSES), "members": (CLASSES, HIDDEN + 1, MEMBERS)}
         self.weights = {k: draw.normal(0, 0.1, s).astype(np.float32) for k, s in shapes.items()}
+        self._memory: dict[str, np.ndarray] = {}
+
+    def _held(self, name: str, *shape: int) -> np.ndarray:
+        """An array to fill, in memory that the next call with this name uses again: fresh memory costs more than the sums."""
+        size, kind = math.prod(shape), self.weights["state"].dtype
+        held = self._memory.get(name)
+        if held is None or held.size < size or held.dtype != kind:
+            held = self._memory[name] = np.empty(size, kind)
+        return held[:size].reshape(shape)
 
     def expect(self, counts: np.ndarray) -> None:
         """Let words be as likely as their ``counts`` make them, before any context."""
@@ -93,108 +101,161 @@ class RecurrentModel:
         self.weights["classes"][-1] = np.log(n.sum(axis=1) / n.sum())
         self.weights["members"][:, -1] = np.log(n / n.sum(axis=1, keepdims=True))
 
-    def step(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state of each lane, and what its gradient needs."""
-        inputs = self.weights["inputs"][words]
-        gates = _sigmoid(inputs[:, : 2 * HIDDEN] + state @ self.weights["gates"])
-        reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        fresh = np.tanh(inputs[:, 2 * HIDDEN :] + (reset * state) @ self.weights["state"])
-        return keep * state + (1 - keep) * fresh, reset, keep, fresh
-
-    def _outputs(self, states: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Class probabilities, then for each class its rows and their word probabilities."""
-        states = np.hstack([states, np.ones((len(states), 1), np.float32)])
-        kind = words // MEMBERS
-        yield states, kind, _softmax(states @ self.weights["classes"])
-        order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+    def run(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """States before the first and after each step (a row of ``words`` each), and what their gradient needs.
+
+        The next run overwrites them.  Every gate has its own block of memory, as the time goes into many small operations.
+        """
+        steps, lanes = words.shape
+        rows = self.weights["inputs"].take(words.ravel(), axis=0, out=self._held("rows", words.size, 3 * HIDDEN), mode="clip")
+        inputs = self._held("inputs", steps, 3, lanes, HIDDEN)
+        inputs[:] = rows.reshape(steps, lanes, 3, HIDDEN).transpose(0, 2, 1, 3)
+        inputs[:, :2] *= 0.5  # a gate is (1 + tanh(x / 2)) / 2
+        from_gates, from_state = 0.5 * _blocks(self.weights["gates"]), self.weights["state"]
+        states, gates = self._held("states", steps + 1, lanes, HIDDEN), self._held("gates", steps, 2, lanes, HIDDEN)
+        freshs, moves = self._held("freshs", 2, steps, lanes, HIDDEN)
+        states[0] = state
+        for old, new, gate, fresh, move, given in zip(states, states[1:], gates, freshs, moves, inputs):
+            np.matmul(old, from_gates, out=gate)
+            gate += given[:2]
+            np.tanh(gate, out=gate)
+            gate += 1
+            gate *= 0.5
+            np.multiply(gate[0], old, out=move)
+            np.dot(move, from_state, out=fresh)
+            fresh += given[2]
+            np.tanh(fresh, out=fresh)
+            np.subtract(old, fresh, out=move)
+            np.multiply(move, gate[1], out=new)
+            new += fresh
+        return states, gates, freshs, moves
+
+    def _outputs(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each of the sorted ``words``, probabilities of all classes and of all words of its own; and where classes start."""
+        edges = np.searchsorted(words, np.arange(0, CLASSES * MEMBERS + 1, MEMBERS))
+        classes, members = self._held("classes", len(words), CLASSES), self._held("members", len(words), MEMBERS)
+        np.dot(states, self.weights["classes"], out=classes)
         for c in np.flatnonzero(np.diff(edges)):
-            rows = order[edges[c] : edges[c + 1]]
-            yield c, rows, _softmax(states[rows] @ self.weights["members"][c])
+            np.dot(states[edges[c] : edges[c + 1]], self.weights["members"][c], out=members[edges[c] : edges[c + 1]])
+        return _softmax(classes), _softmax(members), edges
 
     def log_probability(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """log10 of the probability of each word after the state beside it."""
-        parts = self._outputs(states, words)
-        _, kind, classes = next(parts)
-        found = np.log10(classes[np.arange(len(words)), kind] + 1e-30)
-        for _, rows, members in parts:
-            found[rows] += np.log10(members[np.arange(len(rows)), words[rows] % MEMBERS] + 1e-30)
+        found = np.empty(len(words), states.dtype)
+        for a in range(0, len(words), PART):
+            own = words[a : a + PART]
+            order = np.argsort(own.astype(np.int16), kind="stable")
+            own, each = own[order], np.arange(len(own))
+            classes, members, _ = self._outputs(_with_one(states[a : a + PART], order), own)
+            found[a + order] = np.log10(classes[each, own // MEMBERS] + 1e-30) + np.log10(members[each, own % MEMBERS] + 1e-30)
         return found
 
-    def gradients(self, windows: np.ndarray, state: np.ndarray, before: np.ndarray | None = None) -> tuple[dict[str, np.ndarray], float]:
+    def gradients(
+        self, windows: np.ndarray, state: np.ndarray, before: np.ndarray | None = None, grad: dict[str, np.ndarray] | None = None
+    ) -> tuple[dict[str, np.ndarray], float]:
         """Gradients of the loss over windows of words (a row each; -1: none), and the loss in nats a word.
 
         ``before`` has the word in front of each window, if it is not an end mark.  ``state``
-        is that in front of the windows, and is then set to that behind them.
+        is that in front of the windows, and is then set to that behind them.  ``grad`` has
+        arrays to fill, if there are any.
         """
         first = np.full(len(windows), END) if before is None else before
-        inputs, old, kept, steps = np.vstack([first, np.maximum(windows.T[:-1], 0)]), state, [], []
-        for word in inputs:
-            new, *parts = self.step(old, word)
-            steps.append((old, *parts))
-            kept.append(new)
-            old = new
-        words, states = windows.T.ravel(), np.concatenate(kept)
-        real = np.flatnonzero(words >= 0)
-        grad = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        back = np.zeros((len(words), HIDDEN), states.dtype)
-        parts = self._outputs(states[real], words[real])
-        wide, kind, classes = next(parts)
-        loss = -np.log(classes[np.arange(len(real)), kind] + 1e-30).sum()
-        classes[np.arange(len(real)), kind] -= 1
-        grad["classes"] += wide.T @ classes
-        own = classes @ self.weights["classes"][:HIDDEN].T
-        for c, rows, members in parts:
-            target = words[real[rows]] % MEMBERS
-            loss -= np.log(members[np.arange(len(rows)), target] + 1e-30).sum()
-            members[np.arange(len(rows)), target] -= 1
-            grad["members"][c] += wide[rows].T @ members
-            own[rows] += members @ self.weights["members"][c][:HIDDEN].T
-        back[real] = own
-        back = back.reshape(*inputs.shape, HIDDEN)
-        # What does not depend on later steps is computed for all steps at once.
-        olds, resets, keeps, freshs = (np.stack(x) for x in zip(*steps))
-        to_fresh, to_keep, to_reset = (1 - keeps) * (1 - freshs**2), (olds - freshs) * keeps * (1 - keeps), olds * resets * (1 - resets)
-        from_state, from_gates = self.weights["state"].T, self.weights["gates"].T
-        changes, later = np.empty((*inputs.shape, 3 * HIDDEN), states.dtype), np.zeros_like(state)
-        for t in range(len(inputs) - 1, -1, -1):
-            later, change = later + back[t], changes[t]
-            change[:, 2 * HIDDEN :] = later * to_fresh[t]
-            held = change[:, 2 * HIDDEN :] @ from_state
-            change[:, :HIDDEN] = held * to_reset[t]
-            change[:, HIDDEN : 2 * HIDDEN] = later * to_keep[t]
-            later = later * keeps[t] + held * resets[t] + change[:, : 2 * HIDDEN] @ from_gates
+        inputs = np.vstack([first, np.maximum(windows.T[:-1], 0)])
+        states, gates, freshs, moves = self.run(state, inputs)
+        state[:] = states[-1]
+        grad = {k: np.empty_like(w) for k, w in self.weights.items()} if grad is None else grad
+        for k in ("inputs", "members"):
+            grad[k][:] = 0
+
+        words = windows.T.ravel()
+        order = np.argsort(words.astype(np.int16), kind="stable")
+        order = order[np.searchsorted(words[order], 0) :]
+        words, each, many = words[order], np.arange(len(order)), max(1, len(order))
+        wide = _with_one(states[1:].reshape(-1, HIDDEN), order)
+        classes, members, edges = self._outputs(wide, words)
+        kind, member = words // MEMBERS, words % MEMBERS
+        loss = -np.log(classes[each, kind] + 1e-30).sum() - np.log(members[each, member] + 1e-30).sum()
+        classes[each, kind] -= 1
+        members[each, member] -= 1
+        np.dot(wide.T, classes, out=grad["classes"])
+        own, to_states = np.empty((len(order), HIDDEN), wide.dtype), np.ascontiguousarray(self.weights["members"][:, :HIDDEN].swapaxes(1, 2))
+        for c in np.flatnonzero(np.diff(edges)):
+            rows = slice(edges[c], edges[c + 1])
+            np.dot(wide[rows].T, members[rows], out=grad["members"][c])
+            np.dot(members[rows], to_states[c], out=own[rows])
+        own += classes @ self.weights["classes"][:HIDDEN].T
+        back = np.zeros((inputs.size, HIDDEN), wide.dtype)
+        back[order] = own
+
+        # What does not depend on later steps is computed for all steps at once: the factors of
+        # the change of a state that reach, in this order, the state before it through the reset
+        # gate, the reset gate, the keep gate, the fresh state, and the state before it as it is.
+        olds, factors = states[:-1], self._held("factors", len(inputs), 5, *state.shape)
+        factors[:, 0], factors[:, 4] = gates[:, 0], gates[:, 1]
+        np.subtract(1, gates, out=factors[:, 1:3])
+        freshs *= freshs
+        np.subtract(1, freshs, out=freshs)
+        np.multiply(factors[:, 2], freshs, out=factors[:, 3])
+        factors[:, 1:3] *= gates
+        factors[:, 1] *= olds
+        factors[:, 2] *= moves
+        from_state, from_gates = self.weights["state"].T.copy(), _blocks(self.weights["gates"]).swapaxes(1, 2).copy()
+        later, held, more = np.zeros_like(state), np.empty_like(state), np.empty((2, *state.shape), wide.dtype)
+        for change, after in zip(factors[::-1], back.reshape(olds.shape)[::-1]):
+            later += after
+            change[2:] *= later
+            np.dot(change[3], from_state, out=held)
+            change[:2] *= held
+            np.matmul(change[1:3], from_gates, out=more)
+            np.add(change[0], change[4], out=later)
+            later += more[0]
+            later += more[1]
+
+        order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
+        changes = self._held("rows", *inputs.shape, 3, HIDDEN)
+        changes[:] = factors[:, 1:4].transpose(0, 2, 1, 3)
         changes = changes.reshape(-1, 3 * HIDDEN)
-        grad["state"] += (resets * olds).reshape(-1, HIDDEN).T @ changes[:, 2 * HIDDEN :]
-        grad["gates"] += olds.reshape(-1, HIDDEN).T @ changes[:, : 2 * HIDDEN]
-        order = np.argsort(inputs, axis=None, kind="stable")
-        used, starts = np.unique(inputs.ravel()[order], return_index=True)
-        grad["inputs"][used] = np.add.reduceat(changes[order], starts)
-        state[:] = old
-        return {k: g / max(1, len(real)) for k, g in grad.items()}, float(loss / max(1, len(real)))
+        np.dot(np.multiply(gates[:, 0], olds, out=freshs).reshape(-1, HIDDEN).T, changes[:, 2 * HIDDEN :], out=grad["state"])
+        np.dot(olds.reshape(-1, HIDDEN).T, changes[:, : 2 * HIDDEN], out=grad["gates"])
+        # Sums over equal words, as products with a column for each word of a class.
+        words, changes = inputs.ravel()[order], changes.take(order, axis=0, out=self._held("inputs", *changes.shape), mode="clip")
+        which = np.zeros((len(words), MEMBERS), wide.dtype)
+        which[np.arange(len(words)), words % MEMBERS] = 1
+        edges = np.searchsorted(words, np.arange(0, CLASSES * MEMBERS + 1, MEMBERS))
+        for c in np.flatnonzero(np.diff(edges)):
+            rows = slice(edges[c], edges[c + 1])
+            np.dot(which[rows].T, changes[rows], out=grad["inputs"][c * MEMBERS : (c + 1) * MEMBERS])
+        for g in grad.values():
+            g /= many
+        return grad, float(loss / many)
 
     def fit(self, documents: Iterator[np.ndarray], rate: float = RATE) -> int:
         """One pass of Adam over all words of the documents; returns how many there were."""
-        first = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        second = {k: np.zeros_like(w) for k, w in self.weights.items()}
+        weights = np.concatenate([w.ravel() for w in self.weights.values()])
+        slopes, means, squares = np.empty_like(weights), np.zeros_like(weights), np.zeros_like(weights)
+        parts = list(zip(*(np.array_split(x, 6) for x in (weights, slopes, means, squares))))  # each fits in a core's cache
+        edges = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        grad = {k: x.reshape(w.shape) for (k, w), x in zip(self.weights.items(), np.split(slopes, edges))}
+        self.weights = {k: x.reshape(w.shape) for (k, w), x in zip(self.weights.items(), np.split(weights, edges))}
         state, last, total = np.zeros((0, HIDDEN), np.float32), np.zeros(0, int), 0
         for n, (windows, lanes) in enumerate(_windows(documents), 1):
             fresh = len(windows) - len(lanes)
             state = np.vstack([state[lanes], np.zeros((fresh, HIDDEN), np.float32)])
-            grad, _ = self.gradients(windows, state, np.append(last[lanes], np.full(fresh, END)))
+            self.gradients(windows, state, np.append(last[lanes], np.full(fresh, END)), grad)
             last = windows[:, -1]
             total += int((windows >= 0).sum())
-            for k, g in grad.items():
-                first[k] *= 0.9
-                first[k] += 0.1 * g
-                second[k] *= 0.99
-                g *= g
-                second[k] += 0.01 * g
-                size = np.sqrt(second[k])
-                size += 1e-6
-                np.divide(first[k], size, out=size)
-                size *= rate * math.sqrt(1 - 0.99**n) / (1 - 0.9**n)
-                self.weights[k] -= size
+            pace = rate * math.sqrt(1 - 0.99**n) / (1 - 0.9**n)
+            for own, slope, first, second in parts:
+                first *= 0.9  # the running means are held as sums, 10 and 100 times as large
+                first += slope
+                slope *= slope
+                second *= 0.99
+                second += slope
+                np.sqrt(second, out=slope)
+                slope += 1e-5
+                np.divide(first, slope, out=slope)
+                slope *= pace
+                own -= slope
         return total
 
     def score(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -208,7 +269,7 @@ class RecurrentModel:
                 active = int(np.searchsorted(-lengths[order], -t, side="left"))
                 if not active:
                     break
-                state = self.step(state[:active], before[:active])[0]
+                state = self.run(state[:active], before[None, :active])[0][1].copy()
                 before = words[offsets[order[:active]] + t]
                 states.append(state)
                 targets.append(before)
@@ -220,6 +281,18 @@ class RecurrentModel:
         return found
 
 
+def _blocks(gates: np.ndarray) -> np.ndarray:
+    """The weights of each gate as a matrix of its own."""
+    return np.ascontiguousarray(gates.reshape(HIDDEN, 2, HIDDEN).swapaxes(0, 1))
+
+
+def _with_one(states: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """States in another order, with a column of ones for the constant terms."""
+    wide = np.ones((len(order), HIDDEN + 1), states.dtype)
+    wide[:, :HIDDEN] = states.take(order, axis=0)
+    return wide
+
+
 def _average(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return {k: a[k] + b[k] for k in a}
 
@@ -237,10 +310,9 @@ def _windows(documents: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.n
         held += [(words, 0) for words in islice(documents, BATCH - len(held))]
         if not held:
             return
+        parts = [words[at : at + WINDOW] for words, at in held]
         windows = np.full((len(held), WINDOW), -1)
-        for row, (words, at) in zip(windows, held):
-            part = words[at : at + WINDOW]
-            row[: len(part)] = part
+        windows[np.arange(WINDOW) < np.array([len(x) for x in parts])[:, None]] = np.concatenate(parts)
         yield windows, np.array(lanes, int)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from moodflow.llm.language_model import BATCH, END, HIDDEN, WINDOW, RecurrentModel, _windows, fit_language_model, score_documents, tokens
+from moodflow.llm.language_model import BATCH, END, HIDDEN, WINDOW, RecurrentModel, _softmax, _windows, fit_language_model, score_documents, tokens
 
 
 def _words(text):
@@ -58,6 +59,22 @@ def test_training_carries_state_as_scoring_does():
     assert model.score(words, np.array([0, len(words)]))[0] == pytest.approx(-loss / math.log(10), rel=1e-4)
 
 
+def test_training_steps_use_their_memory_again():
+    model, windows = RecurrentModel(), np.random.default_rng(8).integers(0, 1024, (BATCH, WINDOW))
+    state = np.zeros((BATCH, HIDDEN), np.float32)
+    model.gradients(windows, state)
+    tracemalloc.start()
+    model.gradients(windows, state)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_000_000
+
+
+def test_probabilities_of_extreme_values():
+    found = _softmax(np.array([[900, 0, 0], [-900, -900, -900], [1, 1, 1]], np.float32))
+    assert found == pytest.approx(np.array([[1, 0, 0], [1 / 3] * 3, [1 / 3] * 3]))
+
+
 def test_small_tables_are_read_once_a_turn(spark):
     text = " ".join(random.Random(7).choices(["a", "b", "c", "d"], k=2_000))
     model, vocabulary = fit_language_model(spark.createDataFrame([(text,)], "text string"), turns=1)
